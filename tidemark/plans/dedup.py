@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.dedup import DEFAULT_WINDOW_MS, drop_duplicates_within, mark_duplicates
+from tidemark.operators.dedup import (
+    DEFAULT_RETENTION_MS,
+    DEFAULT_WINDOW_MS,
+    drop_duplicates_within,
+    mark_duplicates,
+    mark_duplicates_with_retention,
+)
 from tidemark.plans.common import (
     ERRORS_TABLE,
     MAIN_TABLE,
@@ -101,3 +107,13 @@ def dedup_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for more in per_window[1:]:
         out = out.unionByName(more)
     return out
+
+
+def dedup_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute dedup whose memory of an id keeps only the last ten minutes
+    behind the id's newest time, so very late repeats pass again."""
+    good = good_events(spark, data_dir, MAIN_TABLE)
+    marked = mark_duplicates_with_retention(
+        good, "id", window_ms=DEFAULT_WINDOW_MS, retention_ms=DEFAULT_RETENTION_MS
+    )
+    return as_output_record(marked.where(~F.col("is_duplicate")))
