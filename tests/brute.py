@@ -138,3 +138,127 @@ def java_split(line: str | None) -> list[str]:
         return []
     parts = WORD_SPLIT.split(line)
     return [p for i, p in enumerate(parts) if p != "" or i == 0]
+
+
+# ---- job models -------------------------------------------------------------
+
+def ARRIVAL(r):
+    return (r["offset"], r["partition"])
+
+
+def good(data_dir: str, table: str) -> list[dict]:
+    return [r for r in decoded(data_dir, table) if r["reason"] is None]
+
+
+def valid(data_dir: str, table: str) -> list[dict]:
+    return [r for r in decoded(data_dir, table) if r["reason"] in (None, "null_id")]
+
+
+def keys_of(rows) -> set:
+    return {(r["partition"], r["offset"]) for r in rows}
+
+
+def late_dedup_drops(rows: list[dict], window_ms=300_000, retention_ms=600_000) -> set:
+    left, right = window_ms // 2, window_ms - window_ms // 2
+    dropped = set()
+    seen: dict = defaultdict(list)
+    newest: dict = {}
+    for r in sorted(rows, key=ARRIVAL):
+        i, t = r["id"], r["t"]
+        times = seen[i]
+        if times:
+            floor_t = max(t - left, newest[i] - retention_ms)
+            j = bisect.bisect_left(times, floor_t)
+            if j < len(times) and times[j] <= t + right:
+                dropped.add((r["partition"], r["offset"]))
+        bisect.insort(times, t)
+        newest[i] = max(newest.get(i, t), t)
+    return dropped
+
+
+def orphans_store_rule(main: list[dict], errors: list[dict]) -> set:
+    first = {}
+    for m in main:
+        first[m["id"]] = min(first.get(m["id"], m["t"]), m["t"])
+    return {(e["partition"], e["offset"]) for e in errors if e["id"] not in first or first[e["id"]] > e["t"]}
+
+
+def orphans_grace_rule(main: list[dict], errors: list[dict], before=86_400_000, after=3_000) -> set:
+    times: dict = defaultdict(list)
+    for m in main:
+        times[m["id"]].append(m["t"])
+    for v in times.values():
+        v.sort()
+    out = set()
+    for e in errors:
+        v = times.get(e["id"], [])
+        j = bisect.bisect_left(v, e["t"] - before)
+        if not (j < len(v) and v[j] <= e["t"] + after):
+            out.add((e["partition"], e["offset"]))
+    return out
+
+
+def prev_next(main: list[dict], errors: list[dict]) -> dict:
+    times: dict = defaultdict(list)
+    for m in main:
+        times[m["id"]].append(m["t"])
+    for v in times.values():
+        v.sort()
+    out = {}
+    for e in errors:
+        v = times.get(e["id"], [])
+        j = bisect.bisect_right(v, e["t"])
+        prev = e["t"] - v[j - 1] if j > 0 else None
+        nxt = v[j] - e["t"] if j < len(v) else None
+        out[(e["partition"], e["offset"])] = (prev, nxt)
+    return out
+
+
+def bursts(rows: list[dict], gap=150_000) -> set:
+    per: dict = defaultdict(list)
+    for r in rows:
+        per[r["id"]].append(r["t"])
+    out = set()
+    for i, ts in per.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if t - prev > gap:
+                out.add((i, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        out.add((i, start, prev, n))
+    return out
+
+
+def word_tokens(lines: list[dict], lower: bool) -> list[tuple]:
+    out = []
+    for r in lines:
+        v = r["value"]
+        if v is None:
+            continue
+        for pos, w in enumerate(java_split(v.lower() if lower else v)):
+            out.append((r["offset"], r["partition"], pos, w))
+    return out
+
+
+def live_series(rows: list[dict], step=300_000, ttl=86_400_000) -> dict:
+    per: dict = defaultdict(list)
+    for r in rows:
+        per[r["id"]].append(r["t"])
+    for v in per.values():
+        v.sort()
+    lo = min(r["t"] for r in rows)
+    hi = max(r["t"] for r in rows)
+    first = -(-lo // step)
+    out = {}
+    for b in range(first * step, hi + 1, step):
+        n = 0
+        for v in per.values():
+            j = bisect.bisect_right(v, b)
+            if j > 0 and v[j - 1] + ttl >= b:
+                n += 1
+        out[b] = n
+    return out
