@@ -49,21 +49,11 @@ _PARSE_OPTIONS = {
 _SIGNED_INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _id_value(idv: Column) -> tuple[Column, Column]:
-    """(id as bigint, id is acceptable) from the VARIANT-typed id field."""
-    kind = F.schema_of_variant(idv)
-    as_text = F.try_variant_get(idv, "$", "string")
-    from_int = F.try_variant_get(idv, "$", "bigint")
-    from_text = F.when(as_text.rlike(_SIGNED_INTEGER), as_text.try_cast("bigint"))
-    # Casting a decimal to bigint truncates toward zero: the integer part.
-    from_decimal = F.try_variant_get(idv, "$", "decimal(38,18)").try_cast("bigint")
-    value = (
-        F.when(kind == "BIGINT", from_int)
-        .when(kind == "STRING", from_text)
-        .when(kind.startswith("DECIMAL"), from_decimal)
-    )
-    ok = idv.isNull() | (kind == "VOID") | value.isNotNull()
-    return value, ok
+def _once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Add ``fields`` through a generator, so each is evaluated exactly once
+    per row: the optimizer neither inlines them into later expressions nor
+    pushes filters on them below the step."""
+    return df.select(*df.columns, F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))
 
 
 def decode_events(df: DataFrame, value: str | Column = "value") -> DataFrame:
@@ -74,26 +64,39 @@ def decode_events(df: DataFrame, value: str | Column = "value") -> DataFrame:
     ``REASONS``. Decoded fields are null unless the payload is valid.
     """
     v = col_of(value)
-    # The parse runs inside a generator so that filters on the outcome (for
-    # example "reason is null") cannot be pushed below it and parse again.
-    parse = F.struct(
-        F.from_json(v, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_parsed"),
-        F.json_object_keys(v).alias("_keys"),
+    parsed = _once(
+        df,
+        {
+            "_parsed": F.from_json(v, _PARSE_SCHEMA, _PARSE_OPTIONS),
+            "_keys": F.json_object_keys(v),
+        },
     )
-    staged = df.select(*df.columns, F.inline(F.array(parse)))
-    p = F.col("_parsed")
-    keys = F.col("_keys")
-    idv = p.getField("id")
-    id_value, id_ok = _id_value(idv)
-    time_text = p.getField("time")
-    time_value = parse_utc_seconds(time_text)
-    malformed = (
-        p.getField("_malformed").isNotNull()
-        | keys.isNull()
-        | ~v.rlike(r"\}\s*$")
+    idv = F.col("_parsed.id")
+    time_text = F.col("_parsed.time")
+    fields = _once(
+        parsed,
+        {
+            "_id_kind": F.schema_of_variant(idv),
+            "_id_long": F.try_variant_get(idv, "$", "bigint"),
+            "_id_text": F.try_variant_get(idv, "$", "string"),
+            # Casting a decimal to bigint truncates toward zero: the integer part.
+            "_id_dec": F.try_variant_get(idv, "$", "decimal(38,18)").try_cast("bigint"),
+            "_time": parse_utc_seconds(time_text),
+        },
     )
+    kind = F.col("_id_kind")
+    id_text = F.col("_id_text")
+    id_value = (
+        F.when(kind == "BIGINT", F.col("_id_long"))
+        .when(kind == "STRING", F.when(id_text.rlike(_SIGNED_INTEGER), id_text.try_cast("bigint")))
+        .when(kind.startswith("DECIMAL"), F.col("_id_dec"))
+    )
+    staged = fields.withColumn("_id", id_value)
+    keys = F.col("_keys")
+    id_ok = F.col("_parsed.id").isNull() | (kind == "VOID") | F.col("_id").isNotNull()
+    malformed = F.col("_parsed._malformed").isNotNull() | keys.isNull() | ~v.rlike(r"\}\s*$")
     unknown = F.exists(keys, lambda k: ~k.isin(*EVENT_FIELDS))
-    bad_time = time_text.isNotNull() & time_value.isNull()
+    bad_time = time_text.isNotNull() & F.col("_time").isNull()
     reason = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(v.rlike(r"^\s*$"), F.lit("blank"))
@@ -101,15 +104,15 @@ def decode_events(df: DataFrame, value: str | Column = "value") -> DataFrame:
         .when(unknown, F.lit("unknown_field"))
         .when(~id_ok, F.lit("bad_id"))
         .when(bad_time, F.lit("bad_time"))
-        .when(id_value.isNull(), F.lit("null_id"))
+        .when(F.col("_id").isNull(), F.lit("null_id"))
     )
     staged = staged.withColumn("reason", reason)
     valid = F.col("reason").isNull() | (F.col("reason") == "null_id")
     return staged.select(
         *[c for c in df.columns if c not in ("id", "text", "time", "reason")],
-        F.when(valid, id_value).alias("id"),
-        F.when(valid, p.getField("text")).alias("text"),
-        F.when(valid, time_value).alias("time"),
+        F.when(valid, F.col("_id")).alias("id"),
+        F.when(valid, F.col("_parsed.text")).alias("text"),
+        F.when(valid, F.col("_time")).alias("time"),
         "reason",
     )
 

@@ -49,14 +49,20 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def parse_utc_seconds(text: str | Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; null unless exact and real."""
+    """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; null unless exact and real.
+
+    The pattern check fixes every field's position, so the fields are cut
+    out with substrings instead of a second regular expression.
+    """
     s = col_of(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, PAYLOAD_TIME_REGEX, i).cast("int")
+    def field(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).cast("int")
 
-    year = part(1)
-    made = F.try_make_timestamp(year, part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
+    year = field(1, 4)
+    made = F.try_make_timestamp(
+        year, field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2), F.lit("UTC")
+    )
     return F.when(s.rlike(PAYLOAD_TIME_REGEX) & (year >= 1), made)
 
 
