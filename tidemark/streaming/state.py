@@ -1,0 +1,83 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Spark groups each micro-batch by key and hands every key's new rows to one
+call together with its state; the rows of one key in one micro-batch are
+bounded by the batch size, and the state by the retention. The functions are
+small and depend only on pandas, so the module is shipped to the Python
+workers by value.
+"""
+
+from __future__ import annotations
+
+import bisect
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DEDUP_STATE_SCHEMA = "times array<long>, newest long"
+ORPHAN_STATE_SCHEMA = "seen boolean"
+
+
+def dedup_with_retention(left: int, right: int, retention: int, idle_timeout_ms: int):
+    """State function keeping, per id, the record times at most ``retention``
+    behind the id's newest time; a record is kept iff no retained time lies
+    in ``[t - left, t + right]``. Rows of a batch are taken in arrival order
+    (offset, partition)."""
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["offset", "partition"])
+        times, newest = (list(state.get[0]), state.get[1]) if state.exists else ([], None)
+        keep = []
+        for t in rows["_t"].tolist():
+            hit = False
+            if newest is not None:
+                floor_t = max(t - left, newest - retention)
+                j = bisect.bisect_left(times, floor_t)
+                hit = j < len(times) and times[j] <= t + right
+            keep.append(not hit)
+            bisect.insort(times, t)
+            newest = t if newest is None else max(newest, t)
+            cut = bisect.bisect_left(times, newest - retention)
+            if cut:
+                del times[:cut]
+        state.update((times, newest))
+        state.setTimeoutDuration(idle_timeout_ms)
+        out = rows[keep]
+        yield out.drop(columns=["_t"])
+
+    return step
+
+
+def orphans_by_arrival(idle_timeout_ms: int | None = None):
+    """State function emitting an error row when its id has not been seen on
+    the main side earlier in (timestamp, side, offset, partition) order."""
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(
+            ["timestamp", "_side", "offset", "partition"]
+        )
+        seen = bool(state.get[0]) if state.exists else False
+        emit = []
+        for side in rows["_side"].tolist():
+            if side == 0:
+                seen = True
+                emit.append(False)
+            else:
+                emit.append(not seen)
+        state.update((seen,))
+        if idle_timeout_ms:
+            state.setTimeoutDuration(idle_timeout_ms)
+        out = rows[emit]
+        yield out[out["_side"] == 1].drop(columns=["_side"])
+
+    return step
