@@ -111,3 +111,32 @@ def presence_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     last = last_by_arrival(keyed, "key", ARRIVAL, {"_t": F.col("timestamp")})
     updates = last.select("key", (F.unix_millis("_t") + F.lit(STORE_EXPIRY_ADD_MS)).alias("expiry_ms"))
     return merge_into_store(store, updates)
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+PRESENCE_DELETE_SQL = """
+WITH m AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM feed_records WHERE key IS NOT NULL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, partition DESC) AS rn
+                     FROM m) WHERE rn = 1)
+SELECT key, timestamp + INTERVAL 24 HOUR AS expires_at FROM l WHERE value IS NOT NULL
+"""
+
+CHANGELOG_RESTORE_SQL = """
+WITH w AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM expiry_changelog),
+lp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key, partition ORDER BY "offset" DESC) AS rn
+                      FROM w) WHERE rn = 1),
+lk AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY timestamp DESC, partition DESC) AS rk
+                      FROM lp) WHERE rk = 1)
+SELECT key, CAST(('0x' || hex(value)) AS BIGINT) AS expiry_ms,
+       to_timestamp(0) + to_milliseconds(CAST(('0x' || hex(value)) AS BIGINT)) AS expires_at
+FROM lk WHERE value IS NOT NULL
+"""
+
+CHANGELOG_COMPACT_SQL = """
+WITH w AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM expiry_changelog),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS rn
+                     FROM w) WHERE rn = 1),
+mx AS (SELECT partition, max(epoch_us(timestamp) // 1000) AS newest FROM w GROUP BY partition)
+SELECT key, value, partition, "offset", timestamp
+FROM l JOIN mx USING (partition) WHERE newest - epoch_us(timestamp) // 1000 <= 172800000
+"""

@@ -156,3 +156,96 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("tombstones"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each job returns, used to check the jobs.
+_ALL_TOPIC_MESSAGES = """
+    SELECT DISTINCT 'feed-main' AS topic, partition, "offset", value, timestamp FROM feed_records
+    UNION ALL SELECT DISTINCT 'feed-errors', partition, "offset", value, timestamp FROM feed_errors
+    UNION ALL SELECT DISTINCT 'plain-lines', partition, "offset", value, timestamp FROM line_records
+"""
+
+PIPE_JOB_SQL = """
+SELECT DISTINCT key, value, partition, "offset", timestamp FROM feed_records
+"""
+
+REPLAYED_MESSAGES_SQL = """
+SELECT topic, partition, "offset", count(*) AS copies
+FROM (SELECT 'feed-main' AS topic, partition, "offset" FROM feed_records
+      UNION ALL SELECT 'feed-errors', partition, "offset" FROM feed_errors
+      UNION ALL SELECT 'plain-lines', partition, "offset" FROM line_records)
+GROUP BY topic, partition, "offset" HAVING count(*) > 1
+"""
+
+PRODUCER_RESENDS_SQL = """
+WITH m AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM feed_records WHERE value IS NOT NULL)
+SELECT r.partition, r."offset", min(p."offset") AS original_offset
+FROM m r JOIN m p
+  ON r.partition = p.partition AND r.key IS NOT DISTINCT FROM p.key
+ AND r.value = p.value AND r.timestamp = p.timestamp AND p."offset" < r."offset"
+GROUP BY r.partition, r."offset"
+"""
+
+TOPIC_THROUGHPUT_SQL = f"""
+SELECT topic, partition, to_timestamp((epoch_us(timestamp) // 3600000000) * 3600) AS hour,
+       count(*) AS messages, count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       coalesce(sum(strlen(value)), 0) AS value_bytes
+FROM ({_ALL_TOPIC_MESSAGES})
+GROUP BY topic, partition, hour
+"""
+
+OFFSET_GAP_REPORT_SQL = f"""
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM ({_ALL_TOPIC_MESSAGES})),
+n AS (SELECT topic, partition, "offset",
+             lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS nxt FROM o)
+SELECT topic, partition, "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", timestamp, epoch_us(timestamp) // 1000 AS t FROM feed_records),
+p AS (SELECT *, max(t) OVER (PARTITION BY partition ORDER BY "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM m)
+SELECT partition, "offset", timestamp, prior - t AS lag_ms FROM p WHERE prior - t > 600000
+"""
+
+COMMIT_REGRESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM offset_commits),
+l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                            ORDER BY commit_time, committed_offset) AS prev FROM c)
+SELECT group_id, topic, partition, commit_time, committed_offset, prev AS previous_offset,
+       prev - committed_offset AS rewound
+FROM l WHERE committed_offset < prev
+"""
+
+_RESUME_POSITIONS = f"""
+WITH b AS (SELECT topic, partition, min("offset") AS log_start, max("offset") + 1 AS log_end
+           FROM ({_ALL_TOPIC_MESSAGES}) GROUP BY topic, partition),
+c AS (SELECT group_id, topic, partition, committed_offset AS committed
+      FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                         ORDER BY commit_time DESC, committed_offset DESC) AS rn
+            FROM offset_commits) WHERE rn = 1),
+s AS (SELECT DISTINCT group_id, topic, offset_reset FROM group_settings),
+r AS (SELECT s.group_id, s.topic, b.partition, b.log_start, b.log_end, c.committed,
+             c.committed BETWEEN b.log_start AND b.log_end AS ok, s.offset_reset
+      FROM s JOIN b ON s.topic = b.topic
+      LEFT JOIN c ON c.group_id = s.group_id AND c.topic = s.topic AND c.partition = b.partition)
+"""
+
+TOPIC_RESUME_SQL = _RESUME_POSITIONS + """
+SELECT group_id, topic, partition,
+       CASE WHEN ok THEN committed WHEN offset_reset = 'earliest' THEN log_start ELSE log_end END AS start_offset,
+       CASE WHEN ok THEN 'committed' ELSE 'reset' END AS source
+FROM r
+"""
+
+CONSUMER_LAG_SQL = _RESUME_POSITIONS + """
+SELECT group_id, topic, partition, log_end, committed, log_end - committed AS lag FROM r
+"""
+
+CONSUME_RESUME_JOB_SQL = _RESUME_POSITIONS + """
+SELECT DISTINCT m.key, m.value, m.partition, m."offset", m.timestamp
+FROM feed_records m JOIN r ON r.group_id = 'feed-audit-reader' AND r.topic = 'feed-main' AND r.partition = m.partition
+WHERE m."offset" >= CASE WHEN ok THEN committed WHEN offset_reset = 'earliest' THEN log_start ELSE log_end END
+"""
