@@ -279,3 +279,18 @@ def test_quantiles_rank_error(spark):
     for q, v in got.items():
         assert (q - 0.01) * 1000 <= v <= (q + 0.01) * 1000 + 1
     assert quantiles(df.where("v < 0"), "v").count() == 0
+
+
+def test_decode_fail_mode_and_rekey(spark):
+    from tidemark.functions.events import rekey
+    from tidemark.sources.records import partition_by_key
+
+    good = spark.createDataFrame([("x", '{"id":5}'), ("y", '{"text":"no id"}')], "key string, value string")
+    ok = decode_events(good, on_error="fail")
+    assert sorted((r.id, r.reason) for r in ok.collect()) == [(None, "null_id"), (5, None)]
+    # A truncated payload, made up for the test.
+    bad = spark.createDataFrame([("z", '{"id":')], "key string, value string")
+    with pytest.raises(Exception):
+        decode_events(bad, on_error="fail").collect()
+    keyed = partition_by_key(rekey(decode_events(good), "id"), 4)
+    assert sorted((r.key or "", r.value) for r in keyed.collect()) == [("", '{"text":"no id"}'), ("5", '{"id":5}')]

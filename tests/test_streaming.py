@@ -124,3 +124,25 @@ def test_stream_word_counts_end_at_batch_counts(spark, sf, scratch):
     last = updates.groupBy("key").agg(F.max_by("value", "batch").alias("value"))
     expected = words.word_count_sink_records(spark, sf)
     assert sorted((r.key, bytes(r.value)) for r in last.collect()) == sorted((r.key, bytes(r.value)) for r in expected.collect())
+
+
+def test_stream_presence_upserts_deletes_and_expires(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    day = 86_400_000
+    # Keys and times are made up for the test: k2 is deleted, k9 arrives ten
+    # days later and moves the watermark past the other expiries.
+    rows = [("k1", "v", 0), ("k2", "v", 0), ("k2", None, 10_000), ("k3", "v", 1_000_000), ("k9", "v", 10 * day)]
+    table = pa.table(
+        {
+            "key": [r[0] for r in rows], "value": [r[1] for r in rows], "topic": ["t"] * len(rows),
+            "partition": pa.array([0] * len(rows), pa.int32()), "offset": pa.array(range(len(rows)), pa.int64()),
+            "timestamp": pa.array([1_709_251_200_000_000 + r[2] * 1000 for r in rows], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(table, os.path.join(src, "part-000.parquet"))
+    recs = jobs.stream_records(spark, src).withColumn("_gone", F.col("value").isNull())
+    sink = os.path.join(scratch, "out")
+    jobs.run_presence(recs, sink, os.path.join(scratch, "ckpt"), deleted="_gone").awaitTermination()
+    got = sorted((r.key, r.change) for r in spark.read.parquet(sink).collect())
+    assert got == [("k1", "expired"), ("k1", "upsert"), ("k2", "deleted"), ("k3", "expired"), ("k3", "upsert"), ("k9", "upsert")]

@@ -56,13 +56,18 @@ def _once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return df.select(*df.columns, F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))
 
 
-def decode_events(df: DataFrame, value: str | Column = "value") -> DataFrame:
+def decode_events(df: DataFrame, value: str | Column = "value", on_error: str = "flag") -> DataFrame:
     """Add ``id``, ``text``, ``time`` and ``reason`` decoded from a JSON value column.
 
     ``reason`` is null for a valid payload with an id, ``'null_id'`` for a
     valid payload without one, and otherwise the first failing rule of
     ``REASONS``. Decoded fields are null unless the payload is valid.
+
+    ``on_error="fail"`` stops the job at the first invalid payload instead
+    (a null id is not an error).
     """
+    if on_error not in ("flag", "fail"):
+        raise ValueError("on_error must be 'flag' or 'fail'")
     v = col_of(value)
     parsed = _once(
         df,
@@ -108,6 +113,9 @@ def decode_events(df: DataFrame, value: str | Column = "value") -> DataFrame:
     )
     staged = staged.withColumn("reason", reason)
     valid = F.col("reason").isNull() | (F.col("reason") == "null_id")
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("invalid event payload: "), F.col("reason")))
+        staged = staged.withColumn("reason", F.when(valid, F.col("reason")).otherwise(failure.cast("string")))
     return staged.select(
         *[c for c in df.columns if c not in ("id", "text", "time", "reason")],
         F.when(valid, F.col("_id")).alias("id"),
@@ -140,3 +148,8 @@ def encode_event(id_col: str | Column, text: str | Column, time: str | Column) -
         format_utc_seconds(time).alias("time"),
     )
     return F.to_json(payload, {"ignoreNullFields": "false"})
+
+
+def rekey(df: DataFrame, key: str | Column = "id") -> DataFrame:
+    """Replace the record key with ``key`` as text (the value is kept)."""
+    return df.withColumn("key", col_of(key).cast("string"))

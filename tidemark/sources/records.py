@@ -99,3 +99,12 @@ def write_records(
         df.select(*cols).write.format("kafka").options(**opts).save()
         return
     df.write.format(fmt).mode(mode).options(**opts).save(path)
+
+
+def partition_by_key(df: DataFrame, partitions: int, key: str = "key") -> DataFrame:
+    """Bring records with equal keys into one partition, for output layout.
+
+    Jobs do not need this before their own keyed operators: Spark plans the
+    shuffle those need.
+    """
+    return df.repartition(partitions, key)

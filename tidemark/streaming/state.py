@@ -81,3 +81,38 @@ def orphans_by_arrival(idle_timeout_ms: int | None = None):
         yield out[out["_side"] == 1].drop(columns=["_side"])
 
     return step
+
+
+PRESENCE_STATE_SCHEMA = "expires_ms long"
+PRESENCE_OUTPUT_SCHEMA = "key string, expires_at timestamp, change string"
+
+
+def presence_with_expiry(ttl_ms: int, scan_every_ms: int):
+    """State function of a presence table: the last-arriving record of a key
+    sets ``expires = time + ttl`` (a tombstone deletes it); a sweep at every
+    multiple of ``scan_every_ms`` of event time removes keys whose expiry is
+    strictly before the sweep and emits one tombstone for each."""
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame({"key": [key[0]], "expires_at": [pd.NaT], "change": ["expired"]})
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["offset", "partition"])
+        last = rows.iloc[-1]
+        if bool(last["_deleted"]):
+            state.remove()
+            yield pd.DataFrame({"key": [key[0]], "expires_at": [pd.NaT], "change": ["deleted"]})
+            return
+        expires = int(last["_t"]) + ttl_ms
+        state.update((expires,))
+        sweep = (expires // scan_every_ms + 1) * scan_every_ms
+        watermark = state.getCurrentWatermarkMs()
+        if watermark is not None and sweep <= watermark:
+            # Already behind the watermark: the next sweep after it expires the key.
+            sweep = (watermark // scan_every_ms + 1) * scan_every_ms
+        state.setTimeoutTimestamp(sweep)
+        stamp = pd.Timestamp(expires, unit="ms", tz="UTC")
+        yield pd.DataFrame({"key": [key[0]], "expires_at": [stamp], "change": ["upsert"]})
+
+    return step
