@@ -287,7 +287,7 @@ def test_decode_fail_mode_and_rekey(spark):
 
     good = spark.createDataFrame([("x", '{"id":5}'), ("y", '{"text":"no id"}')], "key string, value string")
     ok = decode_events(good, on_error="fail")
-    assert sorted((r.id, r.reason) for r in ok.collect()) == [(None, "null_id"), (5, None)]
+    assert sorted((r.id or 0, r.reason or "") for r in ok.collect()) == [(0, "null_id"), (5, "")]
     # A truncated payload, made up for the test.
     bad = spark.createDataFrame([("z", '{"id":')], "key string, value string")
     with pytest.raises(Exception):
