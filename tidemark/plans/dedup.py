@@ -7,14 +7,15 @@ Messages that fail decoding, or carry no id, never reach the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.events import decode_events
 from tidemark.operators.dedup import (
     DEFAULT_RETENTION_MS,
     DEFAULT_WINDOW_MS,
     drop_duplicates_within,
-    mark_duplicates,
+    duplicate_flags,
     mark_duplicates_with_retention,
 )
 from tidemark.plans.common import (
@@ -23,6 +24,7 @@ from tidemark.plans.common import (
     as_output_record,
     decoded,
     good_events,
+    messages,
     valid_events,
 )
 
@@ -31,28 +33,50 @@ ARRIVAL = ("offset", "partition")
 SWEEP_WINDOWS_MS = (60_000, 300_000, 3_600_000, 21_600_000)
 
 
+def kept_records(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    window_ms: int = DEFAULT_WINDOW_MS,
+    time_ms: Column | None = None,
+    good_filter: Column | None = None,
+) -> DataFrame:
+    """Output records of the windowed dedup over a topic's good events.
+
+    Flags are computed from the decoded events carrying only the id; kept
+    flags then pick the raw messages (partition, offset), so each payload is
+    decoded once and the original value string is passed through untouched.
+    """
+    cols = ["value", "partition", "offset", "timestamp"]
+    raw = messages(spark, data_dir, table, cols)
+    good = decode_events(raw).where(F.col("reason").isNull())
+    if good_filter is not None:
+        good = good.where(good_filter)
+    t = time_ms if time_ms is not None else F.unix_millis("timestamp")
+    good = good.select("id", "partition", "offset", t.alias("_dedup_t"))
+    flags = duplicate_flags(good, "id", "_dedup_t", ARRIVAL, window_ms, carry=["id"])
+    kept = flags.where(~F.col("is_duplicate")).select("partition", "offset", "id")
+    return as_output_record(raw.join(kept, ["partition", "offset"]))
+
+
 def dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main topic in; each event id passed at most once per five-minute window.
 
     Output records are keyed by the id and carry the original value unchanged.
     """
-    good = good_events(spark, data_dir, MAIN_TABLE)
-    kept = drop_duplicates_within(good, "id", order_cols=ARRIVAL, window_ms=DEFAULT_WINDOW_MS)
-    return as_output_record(kept)
+    return kept_records(spark, data_dir, MAIN_TABLE)
 
 
 def errors_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute dedup applied to the error topic before alerting."""
-    good = good_events(spark, data_dir, ERRORS_TABLE)
-    kept = drop_duplicates_within(good, "id", order_cols=ARRIVAL, window_ms=DEFAULT_WINDOW_MS)
-    return as_output_record(kept)
+    return kept_records(spark, data_dir, ERRORS_TABLE)
 
 
 def dedup_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good main-topic message with whether the five-minute dedup drops it."""
-    good = good_events(spark, data_dir, MAIN_TABLE)
-    marked = mark_duplicates(good, "id", order_cols=ARRIVAL, window_ms=DEFAULT_WINDOW_MS)
-    return marked.select("partition", "offset", "id", "timestamp", "is_duplicate")
+    good = good_events(spark, data_dir, MAIN_TABLE).withColumn("_t", F.unix_millis("timestamp"))
+    flags = duplicate_flags(good, "id", "_t", ARRIVAL, DEFAULT_WINDOW_MS, carry=["id", "timestamp"])
+    return flags.select("partition", "offset", "id", "timestamp", "is_duplicate")
 
 
 def dedup_null_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,41 +88,48 @@ def dedup_null_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_payload_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute dedup on the payload's own time instead of the record time."""
-    good = good_events(spark, data_dir, MAIN_TABLE).where(F.col("time").isNotNull())
-    kept = drop_duplicates_within(
-        good,
-        "id",
+    return kept_records(
+        spark,
+        data_dir,
+        MAIN_TABLE,
         time_ms=F.unix_millis(F.col("time")),
-        order_cols=ARRIVAL,
-        window_ms=DEFAULT_WINDOW_MS,
+        good_filter=F.col("time").isNotNull(),
     )
-    return as_output_record(kept)
 
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the main topic: messages, quarantined, kept and dropped."""
-    d = decoded(spark, data_dir, MAIN_TABLE, ["key", "value", "partition", "offset", "timestamp"])
-    marked = mark_duplicates(d.where(F.col("reason").isNull()), "id", order_cols=ARRIVAL)
-    verdicts = marked.select("partition", "offset", "is_duplicate")
-    every = d.select("partition", "offset", F.col("reason").isNotNull().alias("quarantined"))
-    joined = every.join(verdicts, ["partition", "offset"], "left")
-    return joined.groupBy("partition").agg(
+    d = decoded(spark, data_dir, MAIN_TABLE)
+    totals = d.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("quarantined")).alias("quarantined"),
-        F.count_if(F.col("is_duplicate") == F.lit(False)).alias("kept"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+    )
+    good = d.where(F.col("reason").isNull()).withColumn("_t", F.unix_millis("timestamp"))
+    flags = duplicate_flags(good, "id", "_t", ARRIVAL, DEFAULT_WINDOW_MS)
+    verdicts = flags.groupBy("partition").agg(
+        F.count_if(~F.col("is_duplicate")).alias("kept"),
         F.count_if(F.col("is_duplicate")).alias("dropped"),
     )
+    joined = totals.join(verdicts, "partition", "left")
+    return joined.select(
+        "partition",
+        "messages",
+        "quarantined",
+        F.coalesce("kept", F.lit(0)).alias("kept"),
+        F.coalesce("dropped", F.lit(0)).alias("dropped"),
+    )
 
 
 def dedup_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept and dropped good main-topic messages for several window lengths."""
-    good = good_events(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset", "timestamp"])
-    slim = good.select("id", "partition", "offset", "timestamp")
+    good = good_events(spark, data_dir, MAIN_TABLE).select(
+        "id", "partition", "offset", F.unix_millis("timestamp").alias("_t")
+    )
     per_window = []
     for w in SWEEP_WINDOWS_MS:
-        marked = mark_duplicates(slim, "id", order_cols=ARRIVAL, window_ms=w)
+        flags = duplicate_flags(good, "id", "_t", ARRIVAL, w)
         per_window.append(
-            marked.agg(
+            flags.agg(
                 F.count_if(~F.col("is_duplicate")).alias("kept"),
                 F.count_if(F.col("is_duplicate")).alias("dropped"),
             ).select(F.lit(w).cast("long").alias("window_ms"), "kept", "dropped")
