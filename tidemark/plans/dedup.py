@@ -16,7 +16,7 @@ from tidemark.operators.dedup import (
     DEFAULT_WINDOW_MS,
     drop_duplicates_within,
     duplicate_flags,
-    mark_duplicates_with_retention,
+    retention_duplicate_flags,
 )
 from tidemark.plans.common import (
     ERRORS_TABLE,
@@ -143,8 +143,8 @@ def dedup_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute dedup whose memory of an id keeps only the last ten minutes
     behind the id's newest time, so very late repeats pass again."""
-    good = good_events(spark, data_dir, MAIN_TABLE)
-    marked = mark_duplicates_with_retention(
-        good, "id", window_ms=DEFAULT_WINDOW_MS, retention_ms=DEFAULT_RETENTION_MS
-    )
-    return as_output_record(marked.where(~F.col("is_duplicate")))
+    raw = messages(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset", "timestamp"])
+    good = decode_events(raw).where(F.col("reason").isNull()).select("id", "partition", "offset", "timestamp")
+    flags = retention_duplicate_flags(good, "id", DEFAULT_WINDOW_MS, DEFAULT_RETENTION_MS)
+    kept = flags.where(~F.col("is_duplicate")).select("partition", "offset", "id")
+    return as_output_record(raw.join(kept, ["partition", "offset"]))
