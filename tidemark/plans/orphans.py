@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.events import decode_events
 from tidemark.functions.timecols import utc_hour
-from tidemark.operators.dedup import DEFAULT_WINDOW_MS, drop_duplicates_within
+from tidemark.operators.dedup import DEFAULT_WINDOW_MS, duplicate_flags
 from tidemark.operators.joins import matched_in_range, nearest_before_after, unseen
-from tidemark.plans.common import ERRORS_TABLE, MAIN_TABLE, as_output_record, good_events
+from tidemark.plans.common import ERRORS_TABLE, MAIN_TABLE, as_output_record, good_events, messages
 
 ARRIVAL = ("offset", "partition")
 GRACE_MS = 3_000
@@ -70,11 +71,19 @@ def orphan_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grace-rule orphans with repeats of an id within five minutes suppressed."""
-    main, errors = _sides(spark, data_dir)
-    orphans = orphan_errors_grace(main, errors)
-    kept = drop_duplicates_within(orphans, "id", order_cols=ARRIVAL, window_ms=DEFAULT_WINDOW_MS)
-    return as_output_record(kept)
+    """Grace-rule orphans with repeats of an id within five minutes suppressed.
+
+    The rule runs on slim rows (id, partition, offset, time) and the kept
+    orphans then pick their raw error messages, so no payload is decoded
+    twice.
+    """
+    main = good_events(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp")
+    raw_errors = messages(spark, data_dir, ERRORS_TABLE, ["value", "partition", "offset", "timestamp"])
+    errors = decode_events(raw_errors).where(F.col("reason").isNull()).select("id", "partition", "offset", "timestamp")
+    orphans = orphan_errors_grace(main, errors).withColumn("_t", F.unix_millis("timestamp"))
+    flags = duplicate_flags(orphans, "id", "_t", ARRIVAL, DEFAULT_WINDOW_MS, carry=["id"])
+    kept = flags.where(~F.col("is_duplicate")).select("partition", "offset", "id")
+    return as_output_record(raw_errors.join(kept, ["partition", "offset"]))
 
 
 def error_match_delay(spark: SparkSession, data_dir: str) -> DataFrame:

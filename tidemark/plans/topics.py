@@ -68,11 +68,19 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_resume(records: DataFrame, settings: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
-    """Messages of ``topic`` the consumer ``group`` has not read yet."""
-    bounds = log_bounds(records.withColumn("topic", F.lit(topic)), ["topic", "partition"])
-    mine = settings.where((F.col("group_id") == group) & (F.col("topic") == topic))
-    pos = resume_positions(bounds, mine, latest_commits(commits.where(F.col("group_id") == group)))
-    starts = pos.select("partition", "start_offset")
+    """Messages of ``topic`` the consumer ``group`` has not read yet.
+
+    Per partition the start is the latest commit when it lies inside the
+    log, else the group's reset policy (read as a scalar subquery).
+    """
+    bounds = log_bounds(records, ["partition"])
+    mine = (F.col("group_id") == group) & (F.col("topic") == topic)
+    policy = settings.where(mine).select(F.max("offset_reset")).scalar()
+    latest = latest_commits(commits.where(mine)).select("partition", "committed")
+    pos = bounds.join(latest, "partition", "left")
+    valid = F.col("committed").between(F.col("log_start"), F.col("log_end"))
+    reset = F.when(policy == F.lit("earliest"), F.col("log_start")).otherwise(F.col("log_end"))
+    starts = pos.select("partition", F.when(valid, F.col("committed")).otherwise(reset).alias("start_offset"))
     joined = records.join(starts, "partition")
     unread = joined.where(F.col("offset") >= F.col("start_offset"))
     return unread.select(*records.columns)
