@@ -146,3 +146,16 @@ def test_stream_presence_upserts_deletes_and_expires(spark, scratch):
     jobs.run_presence(recs, sink, os.path.join(scratch, "ckpt"), deleted="_gone").awaitTermination()
     got = sorted((r.key, r.change) for r in spark.read.parquet(sink).collect())
     assert got == [("k1", "expired"), ("k1", "upsert"), ("k2", "deleted"), ("k3", "expired"), ("k3", "upsert"), ("k9", "upsert")]
+
+
+def test_consumer_commits_and_second_run_reads_nothing(spark, sf, scratch):
+    from tidemark.plans.common import MAIN_TABLE, messages
+    from tidemark.sources.records import read_table
+
+    records = messages(spark, sf, MAIN_TABLE, ["key", "value", "partition", "offset", "timestamp"])
+    settings = read_table(spark, sf, "group_settings")
+    commits_path, sink = os.path.join(scratch, "commits"), os.path.join(scratch, "out")
+    first = topics.run_consumer(spark, records, settings, commits_path, sink, "feed-audit-reader", "feed-main")
+    assert first == records.count()
+    assert topics.run_consumer(spark, records, settings, commits_path, sink, "feed-audit-reader", "feed-main") == 0
+    assert spark.read.parquet(sink).count() == first

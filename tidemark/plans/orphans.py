@@ -31,10 +31,14 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def orphan_errors(main: DataFrame, errors: DataFrame) -> DataFrame:
-    """Errors whose id has no main event earlier in the merged arrival order."""
-    main_order = F.struct("timestamp", F.lit(0).alias("side"), "offset", "partition")
-    error_order = F.struct("timestamp", F.lit(1).alias("side"), "offset", "partition")
-    return unseen(errors, main, "id", error_order, main_order)
+    """Errors whose id has no main event earlier in the merged arrival order.
+
+    The merged order is (timestamp, main before error, offset, partition),
+    so a main event comes first exactly when its timestamp is not later:
+    comparing the id's earliest main timestamp is enough, and that minimum is
+    a plain hash aggregate.
+    """
+    return unseen(errors, main, "id", F.col("timestamp"), F.col("timestamp"))
 
 
 def orphan_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:

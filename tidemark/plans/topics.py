@@ -3,6 +3,7 @@ late and replayed messages, producer resends and throughput."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +87,45 @@ def consume_resume(records: DataFrame, settings: DataFrame, commits: DataFrame,
     return unread.select(*records.columns)
 
 
+def next_commits(unread: DataFrame, group: str, topic: str) -> DataFrame:
+    """Commit rows after reading ``unread``: per partition, the next offset to read."""
+    return unread.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group).alias("group_id"),
+        F.lit(topic).alias("topic"),
+        "partition",
+        "committed_offset",
+        F.current_timestamp().alias("commit_time"),
+        F.lit(None).cast("string").alias("metadata"),
+    )
+
+
+def run_consumer(
+    spark: SparkSession,
+    records: DataFrame,
+    settings: DataFrame,
+    commits_path: str,
+    sink: str,
+    group: str,
+    topic: str,
+) -> int:
+    """Read what ``group`` has not read yet, append it to ``sink`` and append
+    the new positions to the commit table at ``commits_path``. Returns the
+    number of records read; a second run with no new input reads none."""
+    try:
+        commits = spark.read.parquet(commits_path)
+    except AnalysisException:
+        # First run: no commit table yet.
+        commits = spark.createDataFrame([], "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, metadata string")
+    unread = consume_resume(records, settings, commits, group, topic)
+    unread.write.mode("append").parquet(sink)
+    written = spark.read.parquet(sink)
+    done = written.join(unread.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    count = done.count()
+    if count:
+        next_commits(done, group, topic).write.mode("append").parquet(commits_path)
+    return count
+
+
 def consume_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit reader's unread main-topic messages, from its committed positions."""
     records = messages(spark, data_dir, MAIN_TABLE, ["key", "value", "partition", "offset", "timestamp"])
