@@ -63,3 +63,15 @@ def as_output_record(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("id").cast("string").alias("key"), "value", "partition", "offset", "timestamp"
     )
+
+
+def shared(df: DataFrame, keys: tuple[str, ...] = ("offset", "partition")) -> DataFrame:
+    """A reuse point for a DataFrame that feeds several branches of one job.
+
+    Spark recomputes a DataFrame for every branch that reads it, but reuses
+    an identical shuffle. Hash-partitioning the (narrow) decoded rows on the
+    message key once means the payloads are decoded once; the message key
+    spreads evenly, so no task takes a hot id. Joins on the message key
+    downstream find the rows already partitioned.
+    """
+    return df.repartition(*keys)

@@ -25,6 +25,7 @@ from tidemark.plans.common import (
     decoded,
     good_events,
     messages,
+    shared,
     valid_events,
 )
 
@@ -81,7 +82,7 @@ def dedup_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_null_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dedup of valid events where a null id always passes and matches nothing."""
-    valid = valid_events(spark, data_dir, MAIN_TABLE)
+    valid = shared(valid_events(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp"))
     kept = drop_duplicates_within(valid, "id", order_cols=ARRIVAL, window_ms=DEFAULT_WINDOW_MS)
     return kept.select("partition", "offset", "id", "timestamp")
 
@@ -99,7 +100,7 @@ def dedup_by_payload_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the main topic: messages, quarantined, kept and dropped."""
-    d = decoded(spark, data_dir, MAIN_TABLE)
+    d = shared(decoded(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp", "reason"))
     totals = d.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),

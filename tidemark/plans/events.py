@@ -15,6 +15,7 @@ from tidemark.plans.common import (
     MAIN_TABLE,
     decoded,
     good_events,
+    shared,
     valid_events,
 )
 
@@ -46,12 +47,13 @@ def json_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         d = decoded(spark, data_dir, table, ["value", "partition", "offset"])
         parts.append(d.select(F.lit(topic).alias("topic"), "partition", "reason"))
     every = parts[0].unionByName(parts[1])
-    totals = every.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("total"))
-    bad = every.where(F.col("reason").isNotNull()).groupBy("topic", "partition", "reason").agg(
-        F.count(F.lit(1)).alias("messages")
-    )
+    # One aggregate over the decoded messages; both outputs derive from its
+    # (small) result, so each payload is decoded once.
+    per_reason = every.groupBy("topic", "partition", "reason").agg(F.count(F.lit(1)).alias("messages"))
+    totals = per_reason.groupBy("topic", "partition").agg(F.sum("messages").alias("total"))
+    bad = per_reason.where(F.col("reason").isNotNull())
     return bad.join(totals, ["topic", "partition"]).select(
-        "topic", "partition", "reason", "messages", "total"
+        "topic", "partition", "reason", "messages", F.col("total").cast("long").alias("total")
     )
 
 
@@ -110,7 +112,7 @@ def latest_event_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty ids with the most good main-topic messages, with their share."""
-    good = good_events(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset"]).select("id")
+    good = shared(good_events(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset"]).select("id", "partition", "offset"))
     total = good.select(F.count(F.lit(1))).scalar()
     counts = good.groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.desc("messages"), F.asc("id")).limit(HOT_ID_COUNT)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.binary import bytes_to_long
 from tidemark.operators.presence import DAY_MS, expired, last_by_arrival, live_key_series, presence
-from tidemark.plans.common import CHANGELOG_TABLE, MAIN_TABLE, good_events, messages
+from tidemark.plans.common import CHANGELOG_TABLE, MAIN_TABLE, good_events, messages, shared
 
 ARRIVAL = ("offset", "partition")
 # The store adds this many ms to a record time (its own arithmetic: 86.4 s
@@ -23,8 +23,8 @@ CHANGELOG_RETENTION_MS = 172_800_000
 
 
 def _keyed_good(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = good_events(spark, data_dir, MAIN_TABLE)
-    return good.withColumn("key", F.col("id").cast("string"))
+    good = good_events(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp")
+    return shared(good.withColumn("key", F.col("id").cast("string")))
 
 
 def presence_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
