@@ -41,20 +41,56 @@ def messages(spark: SparkSession, data_dir: str, table: str, columns: list[str]
     return distinct_messages(df)
 
 
-def decoded(spark: SparkSession, data_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
-    """Messages with ``id``, ``text``, ``time`` and ``reason`` decoded from ``value``."""
+def decoded(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: list[str] | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Messages with ``id``, ``text``, ``time`` and ``reason`` decoded from ``value``.
+
+    With ``keep`` naming the output columns (without ``value``), payloads are
+    decoded where they are read and replayed copies collapse on the narrow
+    decoded rows, so the shuffle carries ids and keys instead of payloads.
+    Copies decode to identical rows, and the hash aggregate still combines
+    them map-side. Without ``keep`` the copies collapse first and the
+    original value is kept for the output.
+    """
     cols = columns or EVENT_INPUT
+    if keep is not None:
+        if "value" in keep:
+            raise ValueError("keep must not include value; omit keep to keep it")
+        raw = read_table(spark, data_dir, table).select(*cols)
+        return distinct_messages(decode_events(raw).select(*keep))
     return decode_events(messages(spark, data_dir, table, cols))
 
 
-def good_events(spark: SparkSession, data_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
+def _with_reason(keep: list[str] | None) -> list[str] | None:
+    return None if keep is None else [*keep, *(["reason"] if "reason" not in keep else [])]
+
+
+def good_events(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: list[str] | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
     """Messages with a valid payload and a non-null id."""
-    return decoded(spark, data_dir, table, columns).where(F.col("reason").isNull()).drop("reason")
+    d = decoded(spark, data_dir, table, columns, _with_reason(keep))
+    return d.where(F.col("reason").isNull()).drop("reason")
 
 
-def valid_events(spark: SparkSession, data_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
+def valid_events(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: list[str] | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
     """Messages with a valid payload (the id may be null)."""
-    d = decoded(spark, data_dir, table, columns)
+    d = decoded(spark, data_dir, table, columns, _with_reason(keep))
     return d.where(F.col("reason").isNull() | (F.col("reason") == "null_id")).drop("reason")
 
 

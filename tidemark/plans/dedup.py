@@ -30,6 +30,8 @@ from tidemark.plans.common import (
 )
 
 ARRIVAL = ("offset", "partition")
+# Decoded columns the verdict-style jobs need: no payload travels.
+SLIM = ["id", "partition", "offset", "timestamp"]
 # Window lengths compared by the sweep report, in ms: 1 min, 5 min, 1 h, 6 h.
 SWEEP_WINDOWS_MS = (60_000, 300_000, 3_600_000, 21_600_000)
 
@@ -75,14 +77,14 @@ def errors_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good main-topic message with whether the five-minute dedup drops it."""
-    good = good_events(spark, data_dir, MAIN_TABLE).withColumn("_t", F.unix_millis("timestamp"))
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM).withColumn("_t", F.unix_millis("timestamp"))
     flags = duplicate_flags(good, "id", "_t", ARRIVAL, DEFAULT_WINDOW_MS, carry=["id", "timestamp"])
     return flags.select("partition", "offset", "id", "timestamp", "is_duplicate")
 
 
 def dedup_null_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dedup of valid events where a null id always passes and matches nothing."""
-    valid = shared(valid_events(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp"))
+    valid = shared(valid_events(spark, data_dir, MAIN_TABLE, keep=SLIM))
     kept = drop_duplicates_within(valid, "id", order_cols=ARRIVAL, window_ms=DEFAULT_WINDOW_MS)
     return kept.select("partition", "offset", "id", "timestamp")
 
@@ -100,7 +102,7 @@ def dedup_by_payload_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the main topic: messages, quarantined, kept and dropped."""
-    d = shared(decoded(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp", "reason"))
+    d = shared(decoded(spark, data_dir, MAIN_TABLE, keep=[*SLIM, "reason"]))
     totals = d.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
@@ -123,7 +125,7 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept and dropped good main-topic messages for several window lengths."""
-    good = good_events(spark, data_dir, MAIN_TABLE).select(
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM).select(
         "id", "partition", "offset", F.unix_millis("timestamp").alias("_t")
     )
     per_window = []

@@ -28,7 +28,7 @@ EVENT_TOPICS = (("feed-main", MAIN_TABLE), ("feed-errors", ERRORS_TABLE))
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events of the main topic, envelope columns kept; valid payloads only."""
-    valid = valid_events(spark, data_dir, MAIN_TABLE)
+    valid = valid_events(spark, data_dir, MAIN_TABLE, keep=["partition", "offset", "timestamp", "id", "text", "time"])
     return valid.select("partition", "offset", "timestamp", "id", "text", "time")
 
 
@@ -44,7 +44,7 @@ def json_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages per topic partition and reason, with the partition total."""
     parts = []
     for topic, table in EVENT_TOPICS:
-        d = decoded(spark, data_dir, table, ["value", "partition", "offset"])
+        d = decoded(spark, data_dir, table, ["value", "partition", "offset"], keep=["partition", "offset", "reason"])
         parts.append(d.select(F.lit(topic).alias("topic"), "partition", "reason"))
     every = parts[0].unionByName(parts[1])
     # One aggregate over the decoded messages; both outputs derive from its
@@ -74,27 +74,28 @@ def publish_events(events: DataFrame, partitions: int = PUBLISH_PARTITIONS) -> D
 
 def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the good main-topic events to a one-partition topic."""
-    good = good_events(spark, data_dir, MAIN_TABLE)
-    return publish_events(good.select("id", "text", "time", "offset", "partition"))
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=["id", "text", "time", "offset", "partition"])
+    return publish_events(good)
 
 
 def rekey_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good main-topic messages whose key is not the decimal text of their id."""
-    good = good_events(spark, data_dir, MAIN_TABLE, ["key", "value", "partition", "offset", "timestamp"])
+    good = good_events(spark, data_dir, MAIN_TABLE, ["key", "value", "partition", "offset"], keep=["key", "id", "partition", "offset"])
     conflict = F.col("key").isNull() | (F.col("key") != F.col("id").cast("string"))
     return good.where(conflict).select("partition", "offset", "key", "id")
 
 
 def payload_time_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record time minus payload time, in ms, per valid message with a time."""
-    valid = valid_events(spark, data_dir, MAIN_TABLE).where(F.col("time").isNotNull())
+    valid = valid_events(spark, data_dir, MAIN_TABLE, keep=["partition", "offset", "id", "timestamp", "time"])
+    valid = valid.where(F.col("time").isNotNull())
     skew = F.unix_millis("timestamp") - F.unix_millis("time")
     return valid.select("partition", "offset", "id", skew.alias("skew_ms"))
 
 
 def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id: its first-arriving good message and how many good messages carry it."""
-    good = good_events(spark, data_dir, MAIN_TABLE)
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=["id", "partition", "offset", "timestamp"])
     order = F.struct(*ARRIVAL)
     first = good.groupBy("id").agg(
         F.min_by(F.struct("partition", "offset", "timestamp"), order).alias("_f"),
@@ -105,14 +106,14 @@ def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_event_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id: the payload of its last-arriving good message, and its version count."""
-    good = good_events(spark, data_dir, MAIN_TABLE)
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=["id", "text", "time", "partition", "offset", "timestamp"])
     fields = {c: F.col(c) for c in ("text", "time", "partition", "offset", "timestamp")}
     return last_by_arrival(good, "id", ARRIVAL, fields, count_as="versions")
 
 
 def hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty ids with the most good main-topic messages, with their share."""
-    good = shared(good_events(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset"]).select("id", "partition", "offset"))
+    good = shared(good_events(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset"], keep=["id", "partition", "offset"]))
     total = good.select(F.count(F.lit(1))).scalar()
     counts = good.groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.desc("messages"), F.asc("id")).limit(HOT_ID_COUNT)
@@ -126,7 +127,7 @@ def ids_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids whose good messages sit in more than one partition of their topic."""
     parts = []
     for topic, table in EVENT_TOPICS:
-        g = good_events(spark, data_dir, table, ["value", "partition", "offset"])
+        g = good_events(spark, data_dir, table, ["value", "partition", "offset"], keep=["id", "partition", "offset"])
         parts.append(g.select(F.lit(topic).alias("topic"), "id", "partition"))
     every = parts[0].unionByName(parts[1])
     per_partition = every.groupBy("topic", "id", "partition").agg(F.count(F.lit(1)).alias("_n"))
@@ -138,5 +139,5 @@ def ids_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id: bursts of good main-topic messages no more than 150 s apart."""
-    good = good_events(spark, data_dir, MAIN_TABLE)
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=["id", "partition", "offset", "timestamp"])
     return bursts(good, "id", "timestamp", gap_ms=150_000)

@@ -20,12 +20,13 @@ from tidemark.operators.joins import matched_in_range, nearest_before_after, uns
 from tidemark.plans.common import ERRORS_TABLE, MAIN_TABLE, as_output_record, good_events, messages
 
 ARRIVAL = ("offset", "partition")
+SLIM = ["id", "partition", "offset", "timestamp"]
 GRACE_MS = 3_000
 TTL_MS = 86_400_000
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    main = good_events(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp")
+    main = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM)
     errors = good_events(spark, data_dir, ERRORS_TABLE)
     return main, errors
 
@@ -67,8 +68,9 @@ def orphan_errors_grace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour of error time: good errors and orphans under the grace rule."""
-    main, errors = _sides(spark, data_dir)
-    flags = grace_flags(main, errors.select("id", "partition", "offset", "timestamp"))
+    main = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM)
+    errors = good_events(spark, data_dir, ERRORS_TABLE, keep=SLIM)
+    flags = grace_flags(main, errors)
     return flags.groupBy(utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("errors"), F.count_if(~F.col("_matched")).alias("orphans")
     )
@@ -81,7 +83,7 @@ def orphan_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans then pick their raw error messages, so no payload is decoded
     twice.
     """
-    main = good_events(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp")
+    main = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM)
     raw_errors = messages(spark, data_dir, ERRORS_TABLE, ["value", "partition", "offset", "timestamp"])
     errors = decode_events(raw_errors).where(F.col("reason").isNull()).select("id", "partition", "offset", "timestamp")
     orphans = orphan_errors_grace(main, errors).withColumn("_t", F.unix_millis("timestamp"))
@@ -92,7 +94,8 @@ def orphan_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_match_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per good error: ms back to the latest and forward to the next main event of its id."""
-    main, errors = _sides(spark, data_dir)
+    main = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM)
+    errors = good_events(spark, data_dir, ERRORS_TABLE, keep=SLIM)
     t = F.unix_millis("timestamp")
     near = nearest_before_after(
         errors.withColumn("_t", t),

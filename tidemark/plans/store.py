@@ -23,7 +23,7 @@ CHANGELOG_RETENTION_MS = 172_800_000
 
 
 def _keyed_good(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = good_events(spark, data_dir, MAIN_TABLE).select("id", "partition", "offset", "timestamp")
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=["id", "partition", "offset", "timestamp"])
     return shared(good.withColumn("key", F.col("id").cast("string")))
 
 
@@ -47,7 +47,7 @@ def presence_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def presence_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live ids at every five-minute boundary of the main topic, 24 h time-to-live."""
-    good = good_events(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset", "timestamp"])
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=["id", "partition", "offset", "timestamp"])
     return live_key_series(good.select("id", "timestamp"), "id", "timestamp", 300_000, DAY_MS)
 
 

@@ -16,7 +16,7 @@ DELAY_QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter event ids of the main topic, to detect skew on a stream."""
-    good = good_events(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset"])
+    good = good_events(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset"], keep=["id", "partition", "offset"])
     return heavy_hitters(good.select("id"), "id")
 
 
@@ -24,7 +24,7 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct event ids per UTC day on the main and error topics."""
     parts = []
     for topic, table in EVENT_TOPICS:
-        g = good_events(spark, data_dir, table)
+        g = good_events(spark, data_dir, table, keep=["id", "partition", "offset", "timestamp"])
         parts.append(g.select(F.lit(topic).alias("topic"), utc_date("timestamp").alias("day"), "id"))
     every = parts[0].unionByName(parts[1])
     return every.groupBy("topic", "day").agg(F.approx_count_distinct("id", 0.01).alias("distinct_ids"))
