@@ -153,3 +153,16 @@ def test_hot_ids_share(spark, data_dir):
     for r in rows:
         assert abs(r.share - r.messages / len(g)) < 1e-12
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_quarantine_hourly(spark, data_dir):
+    want = Counter()
+    for topic, table in (("feed-main", "feed_records"), ("feed-errors", "feed_errors")):
+        for r in model_decoded(data_dir, table):
+            if r["reason"] is not None:
+                want[(topic, r["partition"], r["t"] // 3_600_000, r["reason"])] += 1
+    got = {
+        (r.topic, r.partition, brute.ms(r.hour) // 3_600_000, r.reason): r.messages
+        for r in events.quarantine_hourly(spark, data_dir).collect()
+    }
+    assert got == dict(want)

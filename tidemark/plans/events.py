@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import encode_event
+from tidemark.functions.timecols import utc_hour
 from tidemark.operators.ordered import running_count
 from tidemark.operators.presence import last_by_arrival
 from tidemark.operators.sessions import bursts
@@ -141,3 +142,16 @@ def session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id: bursts of good main-topic messages no more than 150 s apart."""
     good = good_events(spark, data_dir, MAIN_TABLE, keep=["id", "partition", "offset", "timestamp"])
     return bursts(good, "id", "timestamp", gap_ms=150_000)
+
+
+def quarantine_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined messages per event topic, partition, UTC hour and reason,
+    to see when a producer started sending bad payloads."""
+    parts = []
+    for topic, table in EVENT_TOPICS:
+        d = decoded(spark, data_dir, table, ["value", "partition", "offset", "timestamp"], keep=["partition", "offset", "timestamp", "reason"])
+        parts.append(d.where(F.col("reason").isNotNull()).select(F.lit(topic).alias("topic"), "partition", "timestamp", "reason"))
+    bad = parts[0].unionByName(parts[1])
+    return bad.groupBy("topic", "partition", utc_hour("timestamp").alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
