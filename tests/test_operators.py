@@ -294,3 +294,20 @@ def test_decode_fail_mode_and_rekey(spark):
         decode_events(bad, on_error="fail").collect()
     keyed = partition_by_key(rekey(decode_events(good), "id"), 4)
     assert sorted((r.key or "", r.value) for r in keyed.collect()) == [("", '{"text":"no id"}'), ("5", '{"id":5}')]
+
+
+@pytest.mark.parametrize("window, bucket", [(25_000, 3_000), (9_001, 3_000), (6_000, 3_000), (7, 2), (3_000, 3_000)])
+def test_long_windows_with_small_buckets_match_model(spark, window, bucket):
+    import random
+
+    from tidemark.operators.dedup import earlier_in_range, half_windows
+
+    rng = random.Random(window * 31 + bucket)
+    rows = [(rng.choice([1, 2, 3]), rng.randrange(0, 60_000 if window > 100 else 40)) for _ in range(400)]
+    df = events_df(spark, rows).withColumn("_t", F.unix_millis("timestamp") - F.lit(brute.ms(EPOCH)))
+    left, right = half_windows(window)
+    flags = earlier_in_range(df, "id", "_t", ("offset", "partition"), left, right, max_bucket_ms=bucket)
+    got = {r.offset for r in flags.where("has_earlier").collect()}
+    model_rows = [{"id": i, "t": t, "offset": n, "partition": 0} for n, (i, t) in enumerate(rows)]
+    want = {o for _, o in brute.window_duplicates(model_rows, window)}
+    assert got == want
