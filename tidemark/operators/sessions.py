@@ -19,7 +19,7 @@ def bursts(
     key: str,
     time: str = "timestamp",
     gap_ms: int = 150_000,
-    bucket_ms: int = 3_600_000,
+    bucket_ms: int = 300_000,
 ) -> DataFrame:
     """``key, burst_start, burst_end, messages`` per burst.
 
