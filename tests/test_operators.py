@@ -311,3 +311,26 @@ def test_long_windows_with_small_buckets_match_model(spark, window, bucket):
     model_rows = [{"id": i, "t": t, "offset": n, "partition": 0} for n, (i, t) in enumerate(rows)]
     want = {o for _, o in brute.window_duplicates(model_rows, window)}
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_anti_joins_match_models_on_random_rows(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    schema = "id long, offset long, partition int, timestamp timestamp"
+    # Times in whole seconds over a few days, so ties and exact bounds occur.
+    main = [(rng.randrange(6), n, 0, rng.randrange(0, 3 * 86_400, 1)) for n in range(150)]
+    errs = [(rng.randrange(8), n, 1, rng.randrange(0, 3 * 86_400, 1)) for n in range(150)]
+    mdf = spark.createDataFrame([(i, n, p, ts(s * 1000)) for i, n, p, s in main], schema)
+    edf = spark.createDataFrame([(i, n, p, ts(s * 1000)) for i, n, p, s in errs], schema)
+    seen = {r.offset for r in unseen(edf, mdf, "id", F.col("timestamp"), F.col("timestamp")).collect()}
+    t = F.unix_millis("timestamp")
+    grace = {
+        r.offset
+        for r in unmatched(edf.withColumn("_t", t), mdf.withColumn("_t", t), "id", "_t", "_t", 86_400_000, 3_000).collect()
+    }
+    mrows = [{"id": i, "t": s * 1000, "partition": p, "offset": n} for i, n, p, s in main]
+    erows = [{"id": i, "t": s * 1000, "partition": p, "offset": n} for i, n, p, s in errs]
+    assert seen == {o for _, o in brute.orphans_store_rule(mrows, erows)}
+    assert grace == {o for _, o in brute.orphans_grace_rule(mrows, erows)}
