@@ -34,8 +34,6 @@ REASONS = (
     "null_id",
 )
 
-EVENT_SCHEMA = "id BIGINT, text STRING, time TIMESTAMP"
-
 _PARSE_SCHEMA = "id VARIANT, text STRING, time STRING, _malformed STRING"
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
