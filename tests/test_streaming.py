@@ -159,3 +159,12 @@ def test_consumer_commits_and_second_run_reads_nothing(spark, sf, scratch):
     assert first == records.count()
     assert topics.run_consumer(spark, records, settings, commits_path, sink, "feed-audit-reader", "feed-main") == 0
     assert spark.read.parquet(sink).count() == first
+
+
+def test_starting_offsets_follow_group_setting(spark, sf):
+    from tidemark.sources.records import read_table
+
+    settings = read_table(spark, sf, "group_settings")
+    assert jobs.starting_offsets(settings, "feed-audit-reader", "feed-main") == "earliest"
+    assert jobs.starting_offsets(settings, "feed-dedup-app", "feed-main") == "latest"
+    assert jobs.starting_offsets(settings, "no-such-group", "feed-main") == "latest"
