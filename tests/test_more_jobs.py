@@ -166,3 +166,24 @@ def test_quarantine_hourly(spark, data_dir):
         for r in events.quarantine_hourly(spark, data_dir).collect()
     }
     assert got == dict(want)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    from tidemark.plans import orphans, topics
+
+    def snapshot():
+        hours = sorted((r.topic, r.partition, brute.ms(r.hour), r.messages) for r in topics.topic_throughput(spark, data_dir).collect())
+        times = sorted((r.partition, r.offset, None if r.time is None else brute.ms(r.time)) for r in events.json_decode(spark, data_dir).collect())
+        days = sorted((r.topic, str(r.day), r.distinct_ids) for r in summaries.approx_distinct_ids(spark, data_dir).collect())
+        rate = sorted((brute.ms(r.hour), r.errors, r.orphans) for r in orphans.orphan_rate_hourly(spark, data_dir).collect())
+        published = sorted(r.value for r in events.publish_events_job(spark, data_dir).collect())
+        return hours, times, days, rate, published
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
