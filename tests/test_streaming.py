@@ -63,7 +63,9 @@ def test_stream_dedup_equals_batch_retention_rule(spark, sf, scratch):
     sink, bad, ckpt = (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
     for q in jobs.run_dedup(jobs.stream_records(spark, src, files_per_batch=1), sink, bad, ckpt):
         q.awaitTermination()
-    assert keys(spark.read.parquet(sink)) == keys(dedup.dedup_late_data(spark, sf))
+    out = spark.read.parquet(sink)
+    assert out.count() == out.select("partition", "offset").distinct().count()
+    assert keys(out) == keys(dedup.dedup_late_data(spark, sf))
     reasons = spark.read.parquet(bad).groupBy("reason").count().collect()
     assert sum(r["count"] for r in reasons) > 0
 
@@ -73,8 +75,8 @@ def test_stream_orphans_equal_batch(spark, sf, scratch):
     for d, t in ((main_dir, "feed_records"), (err_dir, "feed_errors")):
         os.makedirs(d)
         split_table(os.path.join(sf, f"{t}.parquet"), d, 1)
-    main_good, _ = jobs.split_quarantine(jobs.stream_records(spark, main_dir))
-    err_good, _ = jobs.split_quarantine(jobs.stream_records(spark, err_dir))
+    main_good, _ = jobs.split_quarantine(jobs.once_per_message(jobs.stream_records(spark, main_dir)))
+    err_good, _ = jobs.split_quarantine(jobs.once_per_message(jobs.stream_records(spark, err_dir)))
     out = os.path.join(scratch, "out")
     q = (
         jobs.orphan_events(main_good, err_good).writeStream.format("parquet")
@@ -82,7 +84,9 @@ def test_stream_orphans_equal_batch(spark, sf, scratch):
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    assert keys(spark.read.parquet(out)) == keys(orphans.orphan_errors_job(spark, sf))
+    got = spark.read.parquet(out)
+    assert got.count() == orphans.orphan_errors_job(spark, sf).count()
+    assert keys(got) == keys(orphans.orphan_errors_job(spark, sf))
 
 
 def test_stream_grace_orphans_equal_batch(spark, sf, scratch):
@@ -101,8 +105,8 @@ def test_stream_grace_orphans_equal_batch(spark, sf, scratch):
             }
         ).cast(schema)
         pq.write_table(far, os.path.join(d, "part-999.parquet"))
-    main_good, _ = jobs.split_quarantine(jobs.stream_records(spark, main_dir))
-    err_good, _ = jobs.split_quarantine(jobs.stream_records(spark, err_dir))
+    main_good, _ = jobs.split_quarantine(jobs.once_per_message(jobs.stream_records(spark, main_dir)))
+    err_good, _ = jobs.split_quarantine(jobs.once_per_message(jobs.stream_records(spark, err_dir)))
     out = os.path.join(scratch, "out")
     q = (
         jobs.orphan_events_grace(main_good, err_good).writeStream.format("parquet")
@@ -168,3 +172,22 @@ def test_starting_offsets_follow_group_setting(spark, sf):
     assert jobs.starting_offsets(settings, "feed-audit-reader", "feed-main") == "earliest"
     assert jobs.starting_offsets(settings, "feed-dedup-app", "feed-main") == "latest"
     assert jobs.starting_offsets(settings, "no-such-group", "feed-main") == "latest"
+
+
+def test_stream_dedup_restart_keeps_state(spark, sf, scratch):
+    src, staged = os.path.join(scratch, "in"), os.path.join(scratch, "staged")
+    os.makedirs(src)
+    os.makedirs(staged)
+    paths = split_table(os.path.join(sf, "feed_records.parquet"), staged, 4)
+    sink, bad, ckpt = (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
+    for p in paths[:2]:
+        os.link(p, os.path.join(src, os.path.basename(p)))
+    for q in jobs.run_dedup(jobs.stream_records(spark, src, files_per_batch=1), sink, bad, ckpt):
+        q.awaitTermination()
+    for p in paths[2:]:
+        os.link(p, os.path.join(src, os.path.basename(p)))
+    for q in jobs.run_dedup(jobs.stream_records(spark, src, files_per_batch=1), sink, bad, ckpt):
+        q.awaitTermination()
+    out = spark.read.parquet(sink)
+    assert out.count() == out.select("partition", "offset").distinct().count()
+    assert keys(out) == keys(dedup.dedup_late_data(spark, sf))
