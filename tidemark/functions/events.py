@@ -45,6 +45,8 @@ _PARSE_OPTIONS = {
     "allowComments": "false",
 }
 _SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+# White space around a payload: space, tab, newline, vertical tab, form feed, return.
+_WHITESPACE = " \t\n\x0b\x0c\r"
 
 
 def _once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
@@ -76,33 +78,35 @@ def decode_events(df: DataFrame, value: str | Column = "value", on_error: str =
     )
     idv = F.col("_parsed.id")
     time_text = F.col("_parsed.time")
-    fields = _once(
+    kind = F.schema_of_variant(idv)
+    id_text = F.try_variant_get(idv, "$", "string")
+    # Only the getter for the id's JSON type runs: an integer, a string
+    # holding one, or a number with a fraction (a decimal cast to bigint
+    # truncates toward zero, giving the integer part).
+    id_value = (
+        F.when(kind == "BIGINT", F.try_variant_get(idv, "$", "bigint"))
+        .when(kind == "STRING", F.when(id_text.rlike(_SIGNED_INTEGER), id_text.try_cast("bigint")))
+        .when(kind.startswith("DECIMAL"), F.try_variant_get(idv, "$", "decimal(38,18)").try_cast("bigint"))
+    )
+    staged = _once(
         parsed,
         {
-            "_id_kind": F.schema_of_variant(idv),
-            "_id_long": F.try_variant_get(idv, "$", "bigint"),
-            "_id_text": F.try_variant_get(idv, "$", "string"),
-            # Casting a decimal to bigint truncates toward zero: the integer part.
-            "_id_dec": F.try_variant_get(idv, "$", "decimal(38,18)").try_cast("bigint"),
+            "_id_kind": kind,
+            "_id": id_value,
             "_time": parse_utc_seconds(time_text),
+            "_trimmed": F.rtrim(v, F.lit(_WHITESPACE)),
         },
     )
-    kind = F.col("_id_kind")
-    id_text = F.col("_id_text")
-    id_value = (
-        F.when(kind == "BIGINT", F.col("_id_long"))
-        .when(kind == "STRING", F.when(id_text.rlike(_SIGNED_INTEGER), id_text.try_cast("bigint")))
-        .when(kind.startswith("DECIMAL"), F.col("_id_dec"))
-    )
-    staged = fields.withColumn("_id", id_value)
     keys = F.col("_keys")
-    id_ok = F.col("_parsed.id").isNull() | (kind == "VOID") | F.col("_id").isNotNull()
-    malformed = F.col("_parsed._malformed").isNotNull() | keys.isNull() | ~v.rlike(r"\}\s*$")
+    id_ok = F.col("_parsed.id").isNull() | (F.col("_id_kind") == "VOID") | F.col("_id").isNotNull()
+    malformed = (
+        F.col("_parsed._malformed").isNotNull() | keys.isNull() | ~F.col("_trimmed").endswith("}")
+    )
     unknown = F.exists(keys, lambda k: ~k.isin(*EVENT_FIELDS))
     bad_time = time_text.isNotNull() & F.col("_time").isNull()
     reason = (
         F.when(v.isNull(), F.lit("null_value"))
-        .when(v.rlike(r"^\s*$"), F.lit("blank"))
+        .when(F.col("_trimmed") == "", F.lit("blank"))
         .when(malformed, F.lit("malformed"))
         .when(unknown, F.lit("unknown_field"))
         .when(~id_ok, F.lit("bad_id"))
