@@ -111,3 +111,55 @@ def shared(df: DataFrame, keys: tuple[str, ...] = ("offset", "partition")) -> Da
     downstream find the rows already partitioned.
     """
     return df.repartition(*keys)
+
+
+# Reference SQL (DuckDB dialect): the payload rules as common table
+# expressions. ``{table}`` is a landing table and ``{p}`` a prefix for the
+# expression names; ``{p}decoded_events`` has one row per message with
+# ``reason`` (null for a good event), the decoded ``id`` and ``t`` = record
+# time in ms, and ``{p}good`` its good events.
+DECODED_EVENTS_SQL = r"""
+{p}raw AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM {table}),
+{p}parsed AS (
+  SELECT *, json_type(value) = 'OBJECT' AS is_obj
+  FROM {p}raw WHERE value IS NOT NULL AND trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+             AND json_valid(value)
+),
+{p}fields AS (
+  SELECT *, json_type(value, '$.id') AS it, json_extract_string(value, '$.id') AS id_s,
+         json_type(value, '$.time') AS tt, json_extract_string(value, '$.time') AS t_s,
+         list_filter(json_keys(value), lambda k: k NOT IN ('id', 'text', 'time')) AS unknown
+  FROM {p}parsed WHERE is_obj
+),
+{p}typed AS (
+  SELECT *,
+    CASE WHEN it IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(id_s AS BIGINT)
+            WHEN it = 'VARCHAR' THEN CASE WHEN regexp_full_match(id_s, '[+-]?[0-9]+') THEN TRY_CAST(id_s AS BIGINT) END
+            WHEN it = 'DOUBLE' THEN TRY_CAST(regexp_extract(value, '"id"\s*:\s*(-?[0-9]+)\.[0-9]+', 1) AS BIGINT)
+    END AS id_v,
+    CASE WHEN tt IS NULL OR tt = 'NULL' THEN true
+         WHEN tt = 'VARCHAR' AND regexp_full_match(t_s, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              AND try_strptime(t_s, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND CAST(substr(t_s, 1, 4) AS INTEGER) >= 1 THEN true
+         ELSE false END AS time_ok
+  FROM {p}fields
+),
+{p}decided AS (
+  SELECT r.key, r.value, r.partition, r."offset", r.timestamp, epoch_us(r.timestamp) // 1000 AS t,
+    CASE WHEN r.value IS NULL THEN 'null_value'
+         WHEN trim(r.value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'blank'
+         WHEN y.partition IS NULL OR NOT rtrim(r.value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) LIKE '%}}' THEN 'malformed'
+         WHEN len(y.unknown) > 0 THEN 'unknown_field'
+         WHEN NOT (y.it IS NULL OR y.it = 'NULL' OR y.id_v IS NOT NULL) THEN 'bad_id'
+         WHEN NOT y.time_ok THEN 'bad_time'
+         WHEN y.id_v IS NULL THEN 'null_id'
+    END AS reason,
+    y.id_v AS id_v
+  FROM {p}raw r LEFT JOIN {p}typed y ON y.partition = r.partition AND y."offset" = r."offset"
+),
+{p}decoded_events AS (
+  SELECT key, value, partition, "offset", timestamp, t, reason,
+         CASE WHEN reason IS NULL OR reason = 'null_id' THEN id_v END AS id
+  FROM {p}decided
+),
+{p}good AS (SELECT * FROM {p}decoded_events WHERE reason IS NULL)
+"""

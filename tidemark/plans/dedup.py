@@ -19,6 +19,7 @@ from tidemark.operators.dedup import (
     retention_duplicate_flags,
 )
 from tidemark.plans.common import (
+    DECODED_EVENTS_SQL,
     ERRORS_TABLE,
     MAIN_TABLE,
     as_output_record,
@@ -151,3 +152,27 @@ def dedup_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = retention_duplicate_flags(good, "id", DEFAULT_WINDOW_MS, DEFAULT_RETENTION_MS)
     kept = flags.where(~F.col("is_duplicate")).select("partition", "offset", "id")
     return as_output_record(raw.join(kept, ["partition", "offset"]))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns; the payload
+# rules come from the shared decoding statement.
+_EARLIER_IN_WINDOW = """
+  SELECT 1 FROM good p WHERE p.id = r.id
+    AND (p."offset" < r."offset" OR (p."offset" = r."offset" AND p.partition < r.partition))
+    AND p.t BETWEEN r.t - 150000 AND r.t + 150000
+"""
+
+DEDUP_JOB_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + f"""
+SELECT CAST(r.id AS VARCHAR) AS key, r.value, r.partition, r."offset", r.timestamp
+FROM good r WHERE NOT EXISTS ({_EARLIER_IN_WINDOW})
+"""
+
+ERRORS_DEDUP_JOB_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_errors", p="") + f"""
+SELECT CAST(r.id AS VARCHAR) AS key, r.value, r.partition, r."offset", r.timestamp
+FROM good r WHERE NOT EXISTS ({_EARLIER_IN_WINDOW})
+"""
+
+DEDUP_VERDICTS_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + f"""
+SELECT r.partition, r."offset", r.id, r.timestamp, EXISTS ({_EARLIER_IN_WINDOW}) AS is_duplicate
+FROM good r
+"""

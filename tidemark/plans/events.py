@@ -12,6 +12,7 @@ from tidemark.operators.ordered import running_count
 from tidemark.operators.presence import last_by_arrival
 from tidemark.operators.sessions import bursts
 from tidemark.plans.common import (
+    DECODED_EVENTS_SQL,
     ERRORS_TABLE,
     MAIN_TABLE,
     decoded,
@@ -155,3 +156,26 @@ def quarantine_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.groupBy("topic", "partition", utc_hour("timestamp").alias("hour"), "reason").agg(
         F.count(F.lit(1)).alias("messages")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+JSON_QUARANTINE_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+SELECT partition, "offset", timestamp, key, value, reason FROM decoded_events WHERE reason IS NOT NULL
+"""
+
+REKEY_CONFLICTS_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+SELECT partition, "offset", key, id FROM good WHERE key IS NULL OR key <> CAST(id AS VARCHAR)
+"""
+
+FIRST_ARRIVALS_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+SELECT id, partition, "offset", timestamp, messages FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset", partition) AS rn,
+         count(*) OVER (PARTITION BY id) AS messages FROM good) WHERE rn = 1
+"""
+
+HOT_IDS_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, c AS (SELECT id, count(*) AS messages FROM good GROUP BY id)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, id) AS INTEGER) AS rank, id, messages,
+       messages / (SELECT count(*) FROM good) AS share
+FROM c ORDER BY messages DESC, id LIMIT 20
+"""

@@ -17,7 +17,7 @@ from tidemark.functions.events import decode_events
 from tidemark.functions.timecols import utc_hour
 from tidemark.operators.dedup import DEFAULT_WINDOW_MS, duplicate_flags
 from tidemark.operators.joins import matched_in_range, nearest_before_after, unseen
-from tidemark.plans.common import ERRORS_TABLE, MAIN_TABLE, as_output_record, good_events, messages
+from tidemark.plans.common import DECODED_EVENTS_SQL, ERRORS_TABLE, MAIN_TABLE, as_output_record, good_events, messages
 
 ARRIVAL = ("offset", "partition")
 SLIM = ["id", "partition", "offset", "timestamp"]
@@ -112,3 +112,30 @@ def error_match_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_t") - F.col("prev_t")).alias("prev_main_ms"),
         (F.col("next_t") - F.col("_t")).alias("next_main_ms"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+_ERRORS_AND_MAIN = (
+    "WITH "
+    + DECODED_EVENTS_SQL.format(table="feed_errors", p="e_")
+    + ", "
+    + DECODED_EVENTS_SQL.format(table="feed_records", p="m_")
+    + ", errs AS (SELECT * FROM e_good), mains AS (SELECT * FROM m_good)"
+)
+
+ORPHAN_ERRORS_JOB_SQL = _ERRORS_AND_MAIN + """
+SELECT CAST(e.id AS VARCHAR) AS key, e.value, e.partition, e."offset", e.timestamp
+FROM errs e WHERE NOT EXISTS (SELECT 1 FROM mains m WHERE m.id = e.id AND m.timestamp <= e.timestamp)
+"""
+
+ORPHAN_ERRORS_GRACE_JOB_SQL = _ERRORS_AND_MAIN + """
+SELECT CAST(e.id AS VARCHAR) AS key, e.value, e.partition, e."offset", e.timestamp
+FROM errs e WHERE NOT EXISTS (SELECT 1 FROM mains m WHERE m.id = e.id AND m.t BETWEEN e.t - 86400000 AND e.t + 3000)
+"""
+
+ORPHAN_RATE_HOURLY_SQL = _ERRORS_AND_MAIN + """
+SELECT to_timestamp((e.t // 3600000) * 3600) AS hour, count(*) AS errors,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM mains m WHERE m.id = e.id
+                                          AND m.t BETWEEN e.t - 86400000 AND e.t + 3000)) AS orphans
+FROM errs e GROUP BY hour
+"""
