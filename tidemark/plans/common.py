@@ -116,8 +116,8 @@ def shared(df: DataFrame, keys: tuple[str, ...] = ("offset", "partition")) -> Da
 # Reference SQL (DuckDB dialect): the payload rules as common table
 # expressions. ``{table}`` is a landing table and ``{p}`` a prefix for the
 # expression names; ``{p}decoded_events`` has one row per message with
-# ``reason`` (null for a good event), the decoded ``id`` and ``t`` = record
-# time in ms, and ``{p}good`` its good events.
+# ``reason`` (null for a good event), the decoded ``id``, ``time_ms`` (the
+# payload time) and ``t`` = record time in ms, and ``{p}good`` its good events.
 DECODED_EVENTS_SQL = r"""
 {p}raw AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM {table}),
 {p}parsed AS (
@@ -140,7 +140,8 @@ DECODED_EVENTS_SQL = r"""
     CASE WHEN tt IS NULL OR tt = 'NULL' THEN true
          WHEN tt = 'VARCHAR' AND regexp_full_match(t_s, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
               AND try_strptime(t_s, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND CAST(substr(t_s, 1, 4) AS INTEGER) >= 1 THEN true
-         ELSE false END AS time_ok
+         ELSE false END AS time_ok,
+    epoch_ms(try_strptime(t_s, '%Y-%m-%d %H:%M:%S')) AS time_v
   FROM {p}fields
 ),
 {p}decided AS (
@@ -153,12 +154,13 @@ DECODED_EVENTS_SQL = r"""
          WHEN NOT y.time_ok THEN 'bad_time'
          WHEN y.id_v IS NULL THEN 'null_id'
     END AS reason,
-    y.id_v AS id_v
+    y.id_v AS id_v, y.time_v AS time_v
   FROM {p}raw r LEFT JOIN {p}typed y ON y.partition = r.partition AND y."offset" = r."offset"
 ),
 {p}decoded_events AS (
   SELECT key, value, partition, "offset", timestamp, t, reason,
-         CASE WHEN reason IS NULL OR reason = 'null_id' THEN id_v END AS id
+         CASE WHEN reason IS NULL OR reason = 'null_id' THEN id_v END AS id,
+         CASE WHEN reason IS NULL OR reason = 'null_id' THEN time_v END AS time_ms
   FROM {p}decided
 ),
 {p}good AS (SELECT * FROM {p}decoded_events WHERE reason IS NULL)

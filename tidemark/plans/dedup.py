@@ -176,3 +176,39 @@ DEDUP_VERDICTS_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p
 SELECT r.partition, r."offset", r.id, r.timestamp, EXISTS ({_EARLIER_IN_WINDOW}) AS is_duplicate
 FROM good r
 """
+
+DEDUP_NULL_PASSTHROUGH_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + f"""
+SELECT r.partition, r."offset", r.id, r.timestamp
+FROM decoded_events r
+WHERE (r.reason IS NULL AND NOT EXISTS ({_EARLIER_IN_WINDOW})) OR r.reason = 'null_id'
+"""
+
+DEDUP_SUMMARY_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + f"""
+, v AS (SELECT r.partition, EXISTS ({_EARLIER_IN_WINDOW}) AS dup FROM good r)
+SELECT a.partition, a.messages, a.quarantined, coalesce(b.kept, 0) AS kept, coalesce(b.dropped, 0) AS dropped
+FROM (SELECT partition, count(*) AS messages, count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined
+      FROM decoded_events GROUP BY partition) a
+LEFT JOIN (SELECT partition, count(*) FILTER (WHERE NOT dup) AS kept, count(*) FILTER (WHERE dup) AS dropped
+           FROM v GROUP BY partition) b USING (partition)
+"""
+
+DEDUP_WINDOW_SWEEP_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, w(window_ms) AS (VALUES (60000), (300000), (3600000), (21600000)),
+v AS (SELECT w.window_ms, EXISTS (
+        SELECT 1 FROM good p WHERE p.id = r.id
+          AND (p."offset" < r."offset" OR (p."offset" = r."offset" AND p.partition < r.partition))
+          AND p.t BETWEEN r.t - w.window_ms // 2 AND r.t + (w.window_ms - w.window_ms // 2)) AS dup
+      FROM good r, w)
+SELECT CAST(window_ms AS BIGINT) AS window_ms, count(*) FILTER (WHERE NOT dup) AS kept,
+       count(*) FILTER (WHERE dup) AS dropped
+FROM v GROUP BY window_ms
+"""
+
+DEDUP_BY_PAYLOAD_TIME_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, g AS (SELECT * FROM good WHERE time_ms IS NOT NULL)
+SELECT CAST(r.id AS VARCHAR) AS key, r.value, r.partition, r."offset", r.timestamp
+FROM g r WHERE NOT EXISTS (
+  SELECT 1 FROM g p WHERE p.id = r.id
+    AND (p."offset" < r."offset" OR (p."offset" = r."offset" AND p.partition < r.partition))
+    AND p.time_ms BETWEEN r.time_ms - 150000 AND r.time_ms + 150000)
+"""

@@ -179,3 +179,42 @@ SELECT CAST(row_number() OVER (ORDER BY messages DESC, id) AS INTEGER) AS rank,
        messages / (SELECT count(*) FROM good) AS share
 FROM c ORDER BY messages DESC, id LIMIT 20
 """
+
+JSON_ERROR_SUMMARY_SQL = (
+    "WITH "
+    + DECODED_EVENTS_SQL.format(table="feed_records", p="m_")
+    + ", "
+    + DECODED_EVENTS_SQL.format(table="feed_errors", p="e_")
+    + """
+, d AS (SELECT 'feed-main' AS topic, partition, reason FROM m_decoded_events
+        UNION ALL SELECT 'feed-errors', partition, reason FROM e_decoded_events),
+t AS (SELECT topic, partition, count(*) AS total FROM d GROUP BY topic, partition)
+SELECT topic, partition, reason, count(*) AS messages, any_value(total) AS total
+FROM d JOIN t USING (topic, partition) WHERE reason IS NOT NULL
+GROUP BY topic, partition, reason
+"""
+)
+
+IDS_ACROSS_PARTITIONS_SQL = (
+    "WITH "
+    + DECODED_EVENTS_SQL.format(table="feed_records", p="m_")
+    + ", "
+    + DECODED_EVENTS_SQL.format(table="feed_errors", p="e_")
+    + """
+, g AS (SELECT 'feed-main' AS topic, id, partition FROM m_good UNION ALL SELECT 'feed-errors', id, partition FROM e_good)
+SELECT topic, id, CAST(count(DISTINCT partition) AS INTEGER) AS partitions, count(*) AS messages
+FROM g GROUP BY topic, id HAVING count(DISTINCT partition) >= 2
+"""
+)
+
+PAYLOAD_TIME_SKEW_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+SELECT partition, "offset", id, t - time_ms AS skew_ms
+FROM decoded_events WHERE (reason IS NULL OR reason = 'null_id') AND time_ms IS NOT NULL
+"""
+
+SESSION_BURSTS_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, s AS (SELECT id, t, CASE WHEN t - lag(t) OVER (PARTITION BY id ORDER BY t) <= 150000 THEN 0 ELSE 1 END AS new FROM good),
+b AS (SELECT id, t, sum(new) OVER (PARTITION BY id ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst FROM s)
+SELECT id, to_timestamp(min(t) / 1000) AS burst_start, to_timestamp(max(t) / 1000) AS burst_end, count(*) AS messages
+FROM b GROUP BY id, burst
+"""

@@ -139,3 +139,20 @@ SELECT to_timestamp((e.t // 3600000) * 3600) AS hour, count(*) AS errors,
                                           AND m.t BETWEEN e.t - 86400000 AND e.t + 3000)) AS orphans
 FROM errs e GROUP BY hour
 """
+
+ORPHAN_ALERTS_DEDUP_SQL = _ERRORS_AND_MAIN + """
+, o AS (SELECT * FROM errs e WHERE NOT EXISTS (
+          SELECT 1 FROM mains m WHERE m.id = e.id AND m.t BETWEEN e.t - 86400000 AND e.t + 3000))
+SELECT CAST(r.id AS VARCHAR) AS key, r.value, r.partition, r."offset", r.timestamp
+FROM o r WHERE NOT EXISTS (
+  SELECT 1 FROM o p WHERE p.id = r.id
+    AND (p."offset" < r."offset" OR (p."offset" = r."offset" AND p.partition < r.partition))
+    AND p.t BETWEEN r.t - 150000 AND r.t + 150000)
+"""
+
+ERROR_MATCH_DELAY_SQL = _ERRORS_AND_MAIN + """
+SELECT e.partition, e."offset", e.id,
+       e.t - (SELECT max(m.t) FROM mains m WHERE m.id = e.id AND m.t <= e.t) AS prev_main_ms,
+       (SELECT min(m.t) FROM mains m WHERE m.id = e.id AND m.t > e.t) - e.t AS next_main_ms
+FROM errs e
+"""
