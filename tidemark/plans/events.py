@@ -218,3 +218,13 @@ b AS (SELECT id, t, sum(new) OVER (PARTITION BY id ORDER BY t ROWS BETWEEN UNBOU
 SELECT id, to_timestamp(min(t) / 1000) AS burst_start, to_timestamp(max(t) / 1000) AS burst_end, count(*) AS messages
 FROM b GROUP BY id, burst
 """
+
+LATEST_EVENT_BY_ID_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, g AS (SELECT *, CASE WHEN json_type(value, '$.text') = 'VARCHAR' THEN json_extract_string(value, '$.text')
+                       WHEN json_type(value, '$.text') IS NULL OR json_type(value, '$.text') = 'NULL' THEN NULL
+                       ELSE json_extract(value, '$.text')::VARCHAR END AS text
+        FROM good)
+SELECT id, text, make_timestamp(time_ms * 1000)::TIMESTAMPTZ AS time, partition, "offset", timestamp, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, partition DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS versions FROM g) WHERE rn = 1
+"""

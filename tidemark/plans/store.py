@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.binary import bytes_to_long
 from tidemark.operators.presence import DAY_MS, expired, last_by_arrival, live_key_series, presence
-from tidemark.plans.common import CHANGELOG_TABLE, MAIN_TABLE, good_events, messages, shared
+from tidemark.plans.common import CHANGELOG_TABLE, DECODED_EVENTS_SQL, MAIN_TABLE, good_events, messages, shared
 
 ARRIVAL = ("offset", "partition")
 # The store adds this many ms to a record time (its own arithmetic: 86.4 s
@@ -140,3 +140,28 @@ mx AS (SELECT partition, max(epoch_us(timestamp) // 1000) AS newest FROM w GROUP
 SELECT key, value, partition, "offset", timestamp
 FROM l JOIN mx USING (partition) WHERE newest - epoch_us(timestamp) // 1000 <= 172800000
 """
+
+PRESENCE_UPSERT_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+SELECT CAST(id AS VARCHAR) AS key, timestamp + INTERVAL 24 HOUR AS expires_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, partition DESC) AS rn FROM good) WHERE rn = 1
+"""
+
+PRESENCE_EXPIRY_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+SELECT CAST(id AS VARCHAR) AS key, timestamp + INTERVAL 24 HOUR AS expires_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, partition DESC) AS rn FROM good) WHERE rn = 1
+  AND timestamp + INTERVAL 24 HOUR < (SELECT max(timestamp) FROM good)
+"""
+
+PRESENCE_MERGE_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, w AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM expiry_changelog),
+lp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key, partition ORDER BY "offset" DESC) AS rn
+                      FROM w) WHERE rn = 1),
+lk AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY timestamp DESC, partition DESC) AS rk
+                      FROM lp) WHERE rk = 1),
+restored AS (SELECT key, CAST(('0x' || hex(value)) AS BIGINT) AS expiry_ms FROM lk WHERE value IS NOT NULL),
+upd AS (SELECT CAST(id AS VARCHAR) AS key, t + 86400000 AS expiry_ms FROM (
+          SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, partition DESC) AS rn FROM good) WHERE rn = 1)
+SELECT coalesce(u.key, r.key) AS key, coalesce(u.expiry_ms, r.expiry_ms) AS expiry_ms,
+       CASE WHEN u.key IS NOT NULL THEN 'main' ELSE 'restored' END AS source
+FROM restored r FULL OUTER JOIN upd u ON r.key = u.key
+"""
