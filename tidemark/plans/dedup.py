@@ -212,3 +212,14 @@ FROM g r WHERE NOT EXISTS (
     AND (p."offset" < r."offset" OR (p."offset" = r."offset" AND p.partition < r.partition))
     AND p.time_ms BETWEEN r.time_ms - 150000 AND r.time_ms + 150000)
 """
+
+DEDUP_LATE_DATA_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, g AS (SELECT *, max(t) OVER (PARTITION BY id ORDER BY "offset", partition
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM good)
+SELECT CAST(r.id AS VARCHAR) AS key, r.value, r.partition, r."offset", r.timestamp
+FROM g r WHERE NOT EXISTS (
+  SELECT 1 FROM good p WHERE p.id = r.id
+    AND (p."offset" < r."offset" OR (p."offset" = r."offset" AND p.partition < r.partition))
+    AND p.t >= r.newest - 600000
+    AND p.t BETWEEN r.t - 150000 AND r.t + 150000)
+"""

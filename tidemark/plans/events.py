@@ -228,3 +228,25 @@ SELECT id, text, make_timestamp(time_ms * 1000)::TIMESTAMPTZ AS time, partition,
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, partition DESC) AS rn,
          count(*) OVER (PARTITION BY id) AS versions FROM g) WHERE rn = 1
 """
+
+JSON_DECODE_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+SELECT partition, "offset", timestamp, id,
+       CASE WHEN json_type(value, '$.text') = 'VARCHAR' THEN json_extract_string(value, '$.text')
+            WHEN json_type(value, '$.text') IS NULL OR json_type(value, '$.text') = 'NULL' THEN NULL
+            ELSE json_extract(value, '$.text')::VARCHAR END AS text,
+       make_timestamp(time_ms * 1000)::TIMESTAMPTZ AS time
+FROM decoded_events WHERE reason IS NULL OR reason = 'null_id'
+"""
+
+QUARANTINE_HOURLY_SQL = (
+    "WITH "
+    + DECODED_EVENTS_SQL.format(table="feed_records", p="m_")
+    + ", "
+    + DECODED_EVENTS_SQL.format(table="feed_errors", p="e_")
+    + """
+, d AS (SELECT 'feed-main' AS topic, partition, t, reason FROM m_decoded_events
+        UNION ALL SELECT 'feed-errors', partition, t, reason FROM e_decoded_events)
+SELECT topic, partition, to_timestamp((t // 3600000) * 3600) AS hour, reason, count(*) AS messages
+FROM d WHERE reason IS NOT NULL GROUP BY topic, partition, hour, reason
+"""
+)

@@ -165,3 +165,11 @@ SELECT coalesce(u.key, r.key) AS key, coalesce(u.expiry_ms, r.expiry_ms) AS expi
        CASE WHEN u.key IS NOT NULL THEN 'main' ELSE 'restored' END AS source
 FROM restored r FULL OUTER JOIN upd u ON r.key = u.key
 """
+
+PRESENCE_ACTIVE_SERIES_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, b AS (SELECT unnest(generate_series(CAST(ceil(min(t) / 300000) AS BIGINT), CAST(floor(max(t) / 300000) AS BIGINT))) * 300000 AS bt
+        FROM good)
+SELECT to_timestamp(b.bt / 1000) AS boundary,
+       (SELECT count(DISTINCT g.id) FROM good g WHERE g.t BETWEEN b.bt - 86400000 AND b.bt) AS live_keys
+FROM b
+"""
