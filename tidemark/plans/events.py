@@ -250,3 +250,14 @@ SELECT topic, partition, to_timestamp((t // 3600000) * 3600) AS hour, reason, co
 FROM d WHERE reason IS NOT NULL GROUP BY topic, partition, hour, reason
 """
 )
+
+PUBLISH_EVENTS_JOB_SQL = "WITH " + DECODED_EVENTS_SQL.format(table="feed_records", p="") + """
+, g AS (SELECT *, CASE WHEN json_type(value, '$.text') = 'VARCHAR' THEN json_extract_string(value, '$.text')
+                       WHEN json_type(value, '$.text') IS NULL OR json_type(value, '$.text') = 'NULL' THEN NULL
+                       ELSE json_extract(value, '$.text')::VARCHAR END AS text
+        FROM good)
+SELECT row_number() OVER (ORDER BY "offset", partition) - 1 AS seq, 0 AS partition, CAST(id AS VARCHAR) AS key,
+       CAST(to_json({'id': id, 'text': text,
+                     'time': strftime(make_timestamp(time_ms * 1000), '%Y-%m-%d %H:%M:%S')}) AS VARCHAR) AS value
+FROM g
+"""
