@@ -11,32 +11,19 @@ from tidemark.llm.common import saved
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of links (a, b); component is its smallest connected node.
 
-    Each round points every node at its smallest neighbour, follows the
-    pointers to their ends and replaces the nodes of every link by those
-    ends. A round at least halves the nodes that still have links, and
-    following pointers doubles the distance each time, so chains and stars
-    both end after logarithmically many steps. Rows with a null are left out;
-    an empty table gives no rows.
+    In each round a node takes the smallest label among its neighbours and
+    then that label's own label. So labels travel a multiple of the distance
+    of the round before, and long chains end after logarithmically many
+    rounds. Rows with a null or with a = b are left out; an empty table gives
+    no rows.
     """
-    links = saved(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = None
-    while not links.isEmpty():
-        ends = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
-        to = saved(ends.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("to")))
-        while True:
-            further = to.select(F.col("node").alias("to"), F.col("to").alias("next"))
-            jumped = saved(to.join(further, "to").select("node", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")))
-            to = jumped.select("node", "to")
-            if jumped.where("moved").isEmpty():
-                break
-        labels = to.withColumnRenamed("to", "component") if labels is None else saved(
-            labels.join(to.withColumnRenamed("node", "component"), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-        )
-        links = saved(
-            links.join(to.select(F.col("node").alias("a"), F.col("to").alias("low")), "a")
-            .join(to.select(F.col("node").alias("b"), F.col("to").alias("high")), "b")
-            .where("low != high")
-            .select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b"))
-            .distinct()
-        )
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")) if labels is None else labels
+    links = links.where("a != b")
+    ends = saved(links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a")).distinct())
+    labels = saved(ends.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("component")))
+    while True:
+        near = ends.join(labels.select(F.col("node").alias("other"), "component"), "other").groupBy("node").agg(F.min("component").alias("low"))
+        lower = labels.join(near, "node").select("node", F.least("component", "low").alias("to"), F.col("component").alias("before"))
+        further = labels.select(F.col("node").alias("to"), F.col("component").alias("next"))
+        labels = saved(lower.join(further, "to").select("node", F.least("to", "next").alias("component"), (F.least("to", "next") != F.col("before")).alias("moved")))
+        if labels.where("moved").isEmpty():
+            return labels.select("node", "component")

@@ -18,8 +18,8 @@ WORDS = 5
 SLOTS = 127
 #: Bands of BAND_ROWS slots. Texts of similarity 0.8 share no band once in 20,000 pairs, those of 0.85 once in two million.
 BANDS, BAND_ROWS = 25, 5
-#: Members of a bucket that are compared with all others in the second pass; eight times as many in each later one.
-PROBES = 8
+#: Members of a bucket that are compared with all others in the second pass; sixteen times as many in each later one.
+PROBES = 16
 
 
 def shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -122,9 +122,9 @@ def near_duplicates(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     nothing. Rows that share a doc_id count as one document.
 
     Equal sets meet in one group first, so copies cost one row each. Texts
-    that share a band become candidates: each bucket's smallest member is
-    compared with all others, and buckets that still hold several groups are
-    gone through with ever more members, until every two of a bucket's
+    that share a band become candidates. First each is compared with the
+    smallest text it shares a bucket with. Buckets that still hold several
+    groups are gone through with ever more of their members, until every two
     members are in one group or have been compared.
     """
     docs = docs.select("doc_id", "text")
@@ -137,11 +137,12 @@ def near_duplicates(docs: DataFrame, least_percent: int = 80) -> DataFrame:
 
     other = F.col("other_shingles")
     alike_in_size = 100 * F.least("n_shingles", other) >= least_percent * F.greatest("n_shingles", other)
-    sizes = buckets.where("doc = lead").select("band", F.col("n_shingles").alias("other_shingles"))
-    pairs = saved(buckets.where("doc != lead").join(sizes, "band").where(alike_in_size).select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct())
-    links = _confirmed(pairs, docs, least_percent)
+    sizes = buckets.where("doc = lead").select(F.col("lead").alias("a"), F.col("n_shingles").alias("other_shingles")).distinct()
+    nearest = saved(buckets.where("doc != lead").groupBy(F.col("doc").alias("b"), "n_shingles").agg(F.min("lead").alias("a")))
+    links = _confirmed(nearest.join(sizes, "a").where(alike_in_size).select("a", "b"), docs, least_percent)
     groups = components(links)
-    rest, probes = buckets.where("size > 2 and doc != lead").select("band", "doc", "n_shingles"), PROBES
+    settled = buckets.where("size = 2 and doc != lead").join(nearest.select(F.col("b").alias("doc"), F.col("a").alias("lead")), ["doc", "lead"]).select("band")
+    rest, probes = buckets.join(settled, "band", "left_anti").select("band", "doc", "n_shingles"), PROBES
     while True:
         labelled = rest.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
@@ -156,10 +157,10 @@ def near_duplicates(docs: DataFrame, least_percent: int = 80) -> DataFrame:
             rest.join(probe, "band").where("component != its").where(alike_in_size)
             .select(F.least("doc", "probe").alias("a"), F.greatest("doc", "probe").alias("b")).distinct()
         )
-        links = links.union(_confirmed(tried, docs, least_percent))
+        links = saved(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_confirmed(tried, docs, least_percent)))
         groups = components(links)
         rest = rest.join(asked.select("band", "doc"), ["band", "doc"], "left_anti").select("band", "doc", "n_shingles")
-        probes *= 8
+        probes *= 16
 
     owners = classes.select(*same, "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component"))
     return signed.join(owners, same, "left").select(
