@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,8 +19,11 @@ WORDS = 5
 SLOTS = 127
 #: Bands of BAND_ROWS slots. Texts of similarity 0.8 share no band once in 20,000 pairs, those of 0.85 once in two million.
 BANDS, BAND_ROWS = 25, 5
-#: Members of a bucket that are compared with all others in the second pass; sixteen times as many in each later one.
-PROBES = 16
+#: Passes in which each text is compared with a few members of its largest open bucket, and how many.
+SAMPLED, SAMPLE = 2, 4
+#: Texts whose signatures one task compares with as many others, and how far below the limit, in standard
+#: errors of a signature, a pair may seem and still be compared on its full sets.
+BLOCK, MARGIN = 1024, 4.0
 
 
 def shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -65,7 +69,9 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches):
         sets = shingles(part.column("text"))
-        least = signatures(sets)[:, : BANDS * BAND_ROWS].reshape(len(sets), BANDS, BAND_ROWS)
+        least = signatures(sets)
+        short = (mix(least) >> np.uint64(48)).astype(np.uint16)
+        least = least[:, : BANDS * BAND_ROWS].reshape(len(sets), BANDS, BAND_ROWS)
         keys = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(BAND_ROWS):
             keys = mix(keys ^ least[:, :, row])
@@ -77,8 +83,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(total.view(np.int64)),
                 pa.array(other.view(np.int64)),
                 pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.reshape(-1).view(np.int64))),
+                pa.array([row.tobytes() for row in short], pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "sum_a", "sum_b", "bands"],
+            names=["doc_id", "n_shingles", "sum_a", "sum_b", "bands", "signature"],
         )
 
 
@@ -101,6 +108,38 @@ def _similar(least_percent: int):
     return confirm
 
 
+def _promising(least_percent: int):
+    """Pairs of two blocks of a bucket that are in different groups and whose signatures agree in nearly enough slots."""
+    limit = least_percent / 100
+    enough = SLOTS * (limit - MARGIN * np.sqrt(limit * (1 - limit) / SLOTS))
+
+    def compare(_, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        a, b = [], []
+        if len(left) and len(right):
+            one, two = (np.frombuffer(b"".join(side["signature"]), np.uint16).reshape(-1, SLOTS) for side in (left, right))
+            ids, others, groups = left["doc"].to_numpy(), right["doc"].to_numpy(), right["component"].to_numpy()
+            for row, doc, group in zip(one, ids, left["component"], strict=True):
+                near = others[((two == row).sum(axis=1) >= enough) & (groups != group) & (others > doc)]
+                a.append(np.full(len(near), doc))
+                b.append(near)
+        return pd.DataFrame({"a": np.concatenate(a) if a else [], "b": np.concatenate(b) if b else []}, dtype=np.int64)
+
+    return compare
+
+
+def _open_pairs(rest: DataFrame, classes: DataFrame, least_percent: int) -> DataFrame:
+    """The promising pairs (a, b) of all buckets in rest (band, doc, component, size), compared block by block."""
+    members = saved(
+        rest.join(classes.select(F.col("first_id").alias("doc"), "signature"), "doc")
+        .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    )
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["band", "doc", "component", "signature"]
+    left = members.select(*columns, F.col("own").alias("l"), every.alias("r")).groupBy("band", "l", "r")
+    right = members.select(*(F.col(c).alias(c) for c in columns), every.alias("l"), F.col("own").alias("r")).groupBy("band", "l", "r")
+    return saved(left.cogroup(right).applyInPandas(_promising(least_percent), "a long, b long").distinct())
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough. Only the texts in pairs are shingled again."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -123,14 +162,15 @@ def near_duplicates(docs: DataFrame, least_percent: int = 80) -> DataFrame:
 
     Equal sets meet in one group first, so copies cost one row each. Texts
     that share a band become candidates. First each is compared with the
-    smallest text it shares a bucket with. Buckets that still hold several
-    groups are gone through with ever more of their members, until every two
-    members are in one group or have been compared.
+    smallest text it shares a bucket with, then with a few members of its
+    largest bucket, which joins most of a large group. In buckets that still
+    hold several groups all signatures are compared across groups, and pairs
+    that may be similar enough are confirmed on their full sets.
     """
     docs = docs.select("doc_id", "text")
-    signed = saved(docs.mapInArrow(_signed, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>"))
+    signed = saved(docs.mapInArrow(_signed, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>, signature binary"))
     same = ["n_shingles", "sum_a", "sum_b"]
-    classes = saved(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")))
+    classes = saved(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature")))
     filled = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc"), "n_shingles")
     shared = filled.groupBy("band").agg(F.min("doc").alias("lead"), F.max("doc").alias("last"), F.count("*").alias("size")).where("lead != last")
     buckets = saved(filled.join(shared.drop("last"), "band"))
@@ -142,25 +182,24 @@ def near_duplicates(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     links = _confirmed(nearest.join(sizes, "a").where(alike_in_size).select("a", "b"), docs, least_percent)
     groups = components(links)
     settled = buckets.where("size = 2 and doc != lead").join(nearest.select(F.col("b").alias("doc"), F.col("a").alias("lead")), ["doc", "lead"]).select("band")
-    rest, probes = buckets.join(settled, "band", "left_anti").select("band", "doc", "n_shingles"), PROBES
+    rest, turn = buckets.join(settled, "band", "left_anti").select("band", "doc", "n_shingles", "size"), 0
     while True:
         labelled = rest.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
         rest = saved(labelled.join(mixed, "band"))
-        if rest.isEmpty():
-            break
-        members = rest.groupBy("band", "component").agg(F.count("*").alias("members"))
-        order = Window.partitionBy("band").orderBy("members", "component", "doc")
-        asked = saved(rest.join(members, ["band", "component"]).withColumn("place", F.row_number().over(order)).where(F.col("place") <= probes))
-        probe = asked.select("band", F.col("doc").alias("probe"), F.col("component").alias("its"), F.col("n_shingles").alias("other_shingles"))
-        tried = saved(
-            rest.join(probe, "band").where("component != its").where(alike_in_size)
-            .select(F.least("doc", "probe").alias("a"), F.greatest("doc", "probe").alias("b")).distinct()
-        )
-        links = saved(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_confirmed(tried, docs, least_percent)))
+        if turn < SAMPLED:
+            asking = rest.groupBy("doc", "n_shingles", "component").agg(F.max_by("band", F.struct("size", F.xxhash64("band", F.lit(turn)))).alias("band"))
+            asked = rest.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("doc", F.lit(turn))))).where(F.col("place") <= SAMPLE)
+            probe = asked.select("band", F.col("doc").alias("probe"), F.col("component").alias("its"), F.col("n_shingles").alias("other_shingles"))
+            tried = asking.join(probe, "band").where("component != its").where(alike_in_size)
+            tried = saved(tried.select(F.least("doc", "probe").alias("a"), F.greatest("doc", "probe").alias("b")).distinct())
+        else:
+            tried = _open_pairs(rest, classes, least_percent)
+        links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_confirmed(tried, docs, least_percent))
         groups = components(links)
-        rest = rest.join(asked.select("band", "doc"), ["band", "doc"], "left_anti").select("band", "doc", "n_shingles")
-        probes *= 16
+        if turn == SAMPLED:
+            break
+        rest, turn = rest.select("band", "doc", "n_shingles", "size"), turn + 1
 
     owners = classes.select(*same, "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component"))
     return signed.join(owners, same, "left").select(

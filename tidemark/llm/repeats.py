@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import chunks, saved, split_words, table, window_hashes, word_hashes
 
 #: Words that must repeat in a row, and words in the runs that lead equal passages to the same shard.
-WINDOW, ANCHOR = 13, 5
+WINDOW, ANCHOR = 13, 8
 #: An anchor in more documents than this would fill a shard alone; its windows are spread by their own hash.
 HOT = 2000
 #: Words in one automaton, unless one anchor has more.
@@ -110,12 +110,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one repeated anchor: shard, hash of the passage, document, first word and word hashes."""
+    """Runs of windows with one repeated anchor: shard, hash of the passage, document, first word and half of each word's hash."""
     for part, _, hashes, bounds in _documents(batches):
         rows = []
         for doc_id, anchors, hot, a, b in zip(part.column("doc_id").to_pylist(), part.column("anchors"), part.column("hot"), bounds[:-1], bounds[1:], strict=True):
             own, leads = hashes[a:b], _leads(hashes[a:b])
-            windows, packed = window_hashes(own, WINDOW), own.tobytes()
+            windows, packed = window_hashes(own, WINDOW), (own >> np.uint64(32)).astype(np.uint32).tobytes()
             crowded = np.isin(leads, np.array(hot.as_py(), np.int64).view(np.uint64))
             wanted = np.flatnonzero(np.isin(leads, np.array(anchors.as_py(), np.int64).view(np.uint64)))
             if not len(wanted):
@@ -125,7 +125,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.concatenate([[0], np.cumsum(windows * (np.uint64(2) * leads + np.uint64(1)), dtype=np.uint64)])
             shards = np.where(crowded[firsts], windows[firsts], leads[firsts]).view(np.int64)
             marks = (windows[firsts] * np.uint64(31) + windows[lasts] + np.uint64(7) * (totals[lasts + 1] - totals[firsts])).view(np.int64)
-            rows += [(s, m, doc_id, i, packed[8 * i : 8 * (j + WINDOW)]) for s, m, i, j in zip(shards.tolist(), marks.tolist(), firsts.tolist(), lasts.tolist(), strict=True)]
+            rows += [(s, m, doc_id, i, packed[4 * i : 4 * (j + WINDOW)]) for s, m, i, j in zip(shards.tolist(), marks.tolist(), firsts.tolist(), lasts.tolist(), strict=True)]
         columns = zip(*rows, strict=True) if rows else [[]] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)], names=["shard", "mark", "doc_id", "start", "words"])
 
@@ -149,7 +149,7 @@ def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if size >= SHARD_WORDS and shard != held[-1][0]:
                 yield searched()
                 held, size = [], 0
-            held.append((shard, mark, first, np.frombuffer(words, np.uint64).tolist()))
+            held.append((shard, mark, first, np.frombuffer(words, np.uint32).tolist()))
             size += len(held[-1][3])
     if held:
         yield searched()
