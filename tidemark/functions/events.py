@@ -44,7 +44,10 @@ _PARSE_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowComments": "false",
 }
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+# A number as written in the payload; the parser rounds long ones and drops closing zeros.
+_ID_NUMBER = r'(?<!\\)"id"\s*:\s*(-?[0-9]+)\.[0-9]+\s*[,}]'
+_TEXT_NUMBER = r'(?<!\\)"text"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
 # White space around a payload: space, tab, newline, vertical tab, form feed, return.
 _WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -77,16 +80,17 @@ def decode_events(df: DataFrame, value: str | Column = "value", on_error: str =
         },
     )
     idv = F.col("_parsed.id")
-    time_text = F.col("_parsed.time")
+    time_text, text = F.col("_parsed.time"), F.col("_parsed.text")
     kind = F.schema_of_variant(idv)
     id_text = F.try_variant_get(idv, "$", "string")
     # Only the getter for the id's JSON type runs: an integer, a string
-    # holding one, or a number with a fraction (a decimal cast to bigint
-    # truncates toward zero, giving the integer part).
+    # holding one, or a number with a fraction, whose integer part is cut from
+    # its text.
     id_value = (
         F.when(kind == "BIGINT", F.try_variant_get(idv, "$", "bigint"))
         .when(kind == "STRING", F.when(id_text.rlike(_SIGNED_INTEGER), id_text.try_cast("bigint")))
-        .when(kind.startswith("DECIMAL"), F.try_variant_get(idv, "$", "decimal(38,18)").try_cast("bigint"))
+        .when(kind.startswith("DECIMAL"), F.substring_index(id_text, ".", 1).try_cast("bigint"))
+        .when(kind == "DOUBLE", F.regexp_extract(v, _ID_NUMBER, 1).try_cast("bigint"))
     )
     staged = _once(
         parsed,
@@ -95,12 +99,17 @@ def decode_events(df: DataFrame, value: str | Column = "value", on_error: str =
             "_id": id_value,
             "_time": parse_utc_seconds(time_text),
             "_trimmed": F.rtrim(v, F.lit(_WHITESPACE)),
+            "_text": F.when(text.rlike("^-?[0-9]"), F.coalesce(F.nullif(F.regexp_extract(v, _TEXT_NUMBER, 1), F.lit("")), text)).otherwise(text),
         },
     )
     keys = F.col("_keys")
     id_ok = F.col("_parsed.id").isNull() | (F.col("_id_kind") == "VOID") | F.col("_id").isNotNull()
     malformed = (
-        F.col("_parsed._malformed").isNotNull() | keys.isNull() | ~F.col("_trimmed").endswith("}")
+        F.col("_parsed._malformed").isNotNull()
+        | keys.isNull()
+        | ~F.col("_trimmed").endswith("}")
+        # As the only member of a list, the object can have nothing behind it.
+        | ~F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
     )
     unknown = F.exists(keys, lambda k: ~k.isin(*EVENT_FIELDS))
     bad_time = time_text.isNotNull() & F.col("_time").isNull()
@@ -121,7 +130,7 @@ def decode_events(df: DataFrame, value: str | Column = "value", on_error: str =
     return staged.select(
         *[c for c in df.columns if c not in ("id", "text", "time", "reason")],
         F.when(valid, F.col("_id")).alias("id"),
-        F.when(valid, F.col("_parsed.text")).alias("text"),
+        F.when(valid, F.col("_text")).alias("text"),
         F.when(valid, F.col("_time")).alias("time"),
         "reason",
     )

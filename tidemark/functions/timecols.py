@@ -15,7 +15,7 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
 # Wire form of the payload's time field: UTC wall clock, whole seconds.
-PAYLOAD_TIME_REGEX = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+PAYLOAD_TIME_REGEX = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -62,7 +62,7 @@ def parse_utc_seconds(text: str | Column) -> Column:
     made = F.try_make_timestamp(
         year, field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2), F.lit("UTC")
     )
-    return F.when(s.rlike(PAYLOAD_TIME_REGEX) & (year >= 1), made)
+    return F.when(s.rlike(PAYLOAD_TIME_REGEX) & (year >= 1) & (field(18, 2) < 60), made)
 
 
 def format_utc_seconds(ts: str | Column) -> Column:

@@ -101,11 +101,8 @@ def live_key_series(
     deltas = spans.select(
         F.explode(F.array(F.struct(F.col("_s").alias("idx"), F.lit(1).alias("d")), F.struct((F.col("_e") + 1).alias("idx"), F.lit(-1).alias("d")))).alias("_x")
     ).select("_x.*").groupBy("idx").agg(F.sum("d").alias("d"))
-    bounds = base.agg(F.min("_t").alias("_min"), F.max("_t").alias("_max")).select(
-        F.explode(
-            F.sequence(F.ceil(F.col("_min") / step).cast("long"), F.floor(F.col("_max") / step).cast("long"))
-        ).alias("idx")
-    )
+    ends = base.agg(F.ceil(F.min("_t") / step).cast("long").alias("_from"), F.floor(F.max("_t") / step).cast("long").alias("_to"))
+    bounds = ends.where("_from <= _to").select(F.explode(F.sequence("_from", "_to")).alias("idx"))
     series = bounds.join(deltas, "idx", "left").withColumn("d", F.coalesce("d", F.lit(0)))
     # Deltas before the first boundary: islands can only start at or after it,
     # so the running sum starts from zero there.

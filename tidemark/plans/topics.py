@@ -4,7 +4,7 @@ late and replayed messages, producer resends and throughput."""
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import utc_hour
@@ -68,11 +68,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consume_resume(records: DataFrame, settings: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
-    """Messages of ``topic`` the consumer ``group`` has not read yet.
+def unread_range(records: DataFrame, settings: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
+    """Per partition, where ``group`` goes on reading ``topic`` and where its log ends now.
 
-    Per partition the start is the latest commit when it lies inside the
-    log, else the group's reset policy (read as a scalar subquery).
+    The start is the latest commit when it lies inside the log, else the
+    group's reset policy (read as a scalar subquery).
     """
     bounds = log_bounds(records, ["partition"])
     mine = (F.col("group_id") == group) & (F.col("topic") == topic)
@@ -81,22 +81,13 @@ def consume_resume(records: DataFrame, settings: DataFrame, commits: DataFrame,
     pos = bounds.join(latest, "partition", "left")
     valid = F.col("committed").between(F.col("log_start"), F.col("log_end"))
     reset = F.when(policy == F.lit("earliest"), F.col("log_start")).otherwise(F.col("log_end"))
-    starts = pos.select("partition", F.when(valid, F.col("committed")).otherwise(reset).alias("start_offset"))
-    joined = records.join(starts, "partition")
-    unread = joined.where(F.col("offset") >= F.col("start_offset"))
-    return unread.select(*records.columns)
+    return pos.select("partition", F.when(valid, F.col("committed")).otherwise(reset).alias("start_offset"), "log_end")
 
 
-def next_commits(unread: DataFrame, group: str, topic: str) -> DataFrame:
-    """Commit rows after reading ``unread``: per partition, the next offset to read."""
-    return unread.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
-        F.lit(group).alias("group_id"),
-        F.lit(topic).alias("topic"),
-        "partition",
-        "committed_offset",
-        F.current_timestamp().alias("commit_time"),
-        F.lit(None).cast("string").alias("metadata"),
-    )
+def consume_resume(records: DataFrame, settings: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
+    """Messages of ``topic`` the consumer ``group`` has not read yet."""
+    joined = records.join(unread_range(records, settings, commits, group, topic), "partition")
+    return joined.where(F.col("offset") >= F.col("start_offset")).select(*records.columns)
 
 
 def run_consumer(
@@ -108,22 +99,34 @@ def run_consumer(
     group: str,
     topic: str,
 ) -> int:
-    """Read what ``group`` has not read yet, append it to ``sink`` and append
-    the new positions to the commit table at ``commits_path``. Returns the
-    number of records read; a second run with no new input reads none."""
+    """Read what ``group`` has not read yet, append it to ``sink`` and then
+    commit the end of every partition to the table at ``commits_path``.
+
+    The ends are fixed before reading, so messages that arrive meanwhile wait
+    for the next run, and a first run from the log's end commits that end.
+    Returns the number of records read.
+    """
+    schema = "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, metadata string"
     try:
         commits = spark.read.parquet(commits_path)
     except AnalysisException:
         # First run: no commit table yet.
-        commits = spark.createDataFrame([], "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, metadata string")
-    unread = consume_resume(records, settings, commits, group, topic)
-    unread.write.mode("append").parquet(sink)
-    written = spark.read.parquet(sink)
-    done = written.join(unread.select("partition", "offset"), ["partition", "offset"], "left_semi")
-    count = done.count()
-    if count:
-        next_commits(done, group, topic).write.mode("append").parquet(commits_path)
-    return count
+        commits = spark.createDataFrame([], schema)
+    positions = unread_range(records, settings, commits, group, topic).collect()
+    ranges = spark.createDataFrame(positions, "partition int, start_offset long, log_end long")
+    read = Observation()
+    unread = records.join(F.broadcast(ranges), "partition").where("offset >= start_offset and offset < log_end").select(*records.columns)
+    unread.observe(read, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(sink)
+    ends = ranges.select(
+        F.lit(group).alias("group_id"),
+        F.lit(topic).alias("topic"),
+        "partition",
+        F.col("log_end").alias("committed_offset"),
+        F.current_timestamp().alias("commit_time"),
+        F.lit(None).cast("string").alias("metadata"),
+    )
+    ends.write.mode("append").parquet(commits_path)
+    return read.get["n"]
 
 
 def consume_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """Spark session helpers.
 
 Jobs accept any session; these helpers only build one for command-line runs
-and tests, and find the shared folder used to cut long lineages.
+and tests.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every tidemark session wants: UTC wall clock for display, adaptive
@@ -43,29 +41,3 @@ def local_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session.
-
-    A cluster names it in ``spark.checkpoint.dir``; that setting is used as
-    it is. Only a local session without one gets a fresh folder of its own,
-    so tests and single-machine runs work too.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a cluster job needs a shared folder"
-        )
-    folder = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
