@@ -92,6 +92,18 @@ def test_signatures_estimate_similarity():
     assert abs(agree - 800 / 1200) < 0.15
 
 
+def test_shingle_counts_never_rule_out_similar_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 63, 200_000, dtype=np.uint64)
+    base = pool[:170]
+    others = [base, pool[20:180], pool[100:400], pool[:0], pool]
+    counts = np.stack([neardup.bin_counts(s) for s in others])
+    shares = [100 * len(np.intersect1d(base, s)) >= 85 * len(np.union1d(base, s)) for s in others]
+    passed = neardup.may_be_similar(counts[0], counts, 85)
+    assert shares == [True, False, False, False, False] and passed[0]
+    assert not passed[2] and not passed[3] and passed[4]  # the last one has full bins, which say nothing
+
+
 def test_repeats_equal_every_window(docs, texts):
     first, want = {}, {}
     for i, text in enumerate(texts):

@@ -24,6 +24,8 @@ SAMPLED, SAMPLE = 2, 4
 #: Texts whose signatures one task compares with as many others, and how far below the limit, in standard
 #: errors of a signature, a pair may seem and still be compared on its full sets.
 BLOCK, MARGIN = 1024, 4.0
+#: Bins in which a set's shingles are counted. Two sets share at most the sum of their bins' smaller counts.
+BINS = 256
 
 
 def shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -66,6 +68,23 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return least
 
 
+def bin_counts(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall in each bin, as bytes; 255 stands for any larger count."""
+    counts = np.bincount((elements >> np.uint64(40)).astype(np.int64) % BINS, minlength=BINS)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def may_be_similar(one: np.ndarray, others: np.ndarray, least_percent: int) -> np.ndarray:
+    """Which of the sets counted in others (a row each) can be similar enough to the set counted in one.
+
+    Never wrong about a similar pair: the counts bound the intersection from
+    above, and sets with a bin of 255 always pass.
+    """
+    most = np.minimum(others, one).sum(axis=1, dtype=np.int64)
+    union = others.sum(axis=1, dtype=np.int64) + one.sum(dtype=np.int64) - most
+    return (100 * most >= least_percent * union) | (others.max(axis=1) == 255) | (one.max() == 255)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches):
         sets = shingles(part.column("text"))
@@ -84,8 +103,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(other.view(np.int64)),
                 pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.reshape(-1).view(np.int64))),
                 pa.array([row.tobytes() for row in short], pa.binary()),
+                pa.array([bin_counts(s).tobytes() for s in sets], pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "sum_a", "sum_b", "bands", "signature"],
+            names=["doc_id", "n_shingles", "sum_a", "sum_b", "bands", "signature", "counts"],
         )
 
 
@@ -109,7 +129,7 @@ def _similar(least_percent: int):
 
 
 def _promising(least_percent: int):
-    """Pairs of two blocks of a bucket that are in different groups and whose signatures agree in nearly enough slots."""
+    """Pairs of two blocks of a bucket that are in different groups, whose signatures agree in nearly enough slots and whose counts allow it."""
     limit = least_percent / 100
     enough = SLOTS * (limit - MARGIN * np.sqrt(limit * (1 - limit) / SLOTS))
 
@@ -117,9 +137,11 @@ def _promising(least_percent: int):
         a, b = [], []
         if len(left) and len(right):
             one, two = (np.frombuffer(b"".join(side["signature"]), np.uint16).reshape(-1, SLOTS) for side in (left, right))
+            counted, counts = (np.frombuffer(b"".join(side["counts"]), np.uint8).reshape(-1, BINS) for side in (left, right))
             ids, others, groups = left["doc"].to_numpy(), right["doc"].to_numpy(), right["component"].to_numpy()
-            for row, doc, group in zip(one, ids, left["component"], strict=True):
-                near = others[((two == row).sum(axis=1) >= enough) & (groups != group) & (others > doc)]
+            for row, bins, doc, group in zip(one, counted, ids, left["component"], strict=True):
+                near = np.flatnonzero(((two == row).sum(axis=1) >= enough) & (groups != group) & (others > doc))
+                near = others[near[may_be_similar(bins, counts[near], least_percent)]]
                 a.append(np.full(len(near), doc))
                 b.append(near)
         return pd.DataFrame({"a": np.concatenate(a) if a else [], "b": np.concatenate(b) if b else []}, dtype=np.int64)
@@ -130,11 +152,11 @@ def _promising(least_percent: int):
 def _open_pairs(rest: DataFrame, classes: DataFrame, least_percent: int) -> DataFrame:
     """The promising pairs (a, b) of all buckets in rest (band, doc, component, size), compared block by block."""
     members = saved(
-        rest.join(classes.select(F.col("first_id").alias("doc"), "signature"), "doc")
+        rest.join(classes.select(F.col("first_id").alias("doc"), "signature", "counts"), "doc")
         .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
     )
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["band", "doc", "component", "signature"]
+    columns = ["band", "doc", "component", "signature", "counts"]
     left = members.select(*columns, F.col("own").alias("l"), every.alias("r")).groupBy("band", "l", "r")
     right = members.select(*(F.col(c).alias(c) for c in columns), every.alias("l"), F.col("own").alias("r")).groupBy("band", "l", "r")
     return saved(left.cogroup(right).applyInPandas(_promising(least_percent), "a long, b long").distinct())
@@ -164,13 +186,13 @@ def near_duplicates(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     that share a band become candidates. First each is compared with the
     smallest text it shares a bucket with, then with a few members of its
     largest bucket, which joins most of a large group. In buckets that still
-    hold several groups all signatures are compared across groups, and pairs
-    that may be similar enough are confirmed on their full sets.
+    hold several groups all signatures and shingle counts are compared across
+    groups, and pairs that may be similar enough are confirmed on their full sets.
     """
     docs = docs.select("doc_id", "text")
-    signed = saved(docs.mapInArrow(_signed, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>, signature binary"))
+    signed = saved(docs.mapInArrow(_signed, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>, signature binary, counts binary"))
     same = ["n_shingles", "sum_a", "sum_b"]
-    classes = saved(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature")))
+    classes = saved(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature"), F.any_value("counts").alias("counts")))
     filled = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc"), "n_shingles")
     shared = filled.groupBy("band").agg(F.min("doc").alias("lead"), F.max("doc").alias("last"), F.count("*").alias("size")).where("lead != last")
     buckets = saved(filled.join(shared.drop("last"), "band"))
