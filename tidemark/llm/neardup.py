@@ -162,10 +162,8 @@ def _open_pairs(rest: DataFrame, classes: DataFrame, least_percent: int) -> Data
     return saved(left.cogroup(right).applyInPandas(_promising(least_percent), "a long, b long").distinct())
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough. Only the texts in pairs are shingled again."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = saved(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_with_sets, "doc_id long, shingles binary"))
+def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     return saved(
         pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
         .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -196,12 +194,15 @@ def near_duplicates(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     filled = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc"), "n_shingles")
     shared = filled.groupBy("band").agg(F.min("doc").alias("lead"), F.max("doc").alias("last"), F.count("*").alias("size")).where("lead != last")
     buckets = saved(filled.join(shared.drop("last"), "band"))
+    # Only texts that share a bucket are shingled again, and once for all comparisons.
+    sharing = buckets.select(F.col("doc").alias("doc_id")).distinct()
+    sets = saved(docs.join(sharing, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_with_sets, "doc_id long, shingles binary"))
 
     other = F.col("other_shingles")
     alike_in_size = 100 * F.least("n_shingles", other) >= least_percent * F.greatest("n_shingles", other)
     sizes = buckets.where("doc = lead").select(F.col("lead").alias("a"), F.col("n_shingles").alias("other_shingles")).distinct()
     nearest = saved(buckets.where("doc != lead").groupBy(F.col("doc").alias("b"), "n_shingles").agg(F.min("lead").alias("a")))
-    links = _confirmed(nearest.join(sizes, "a").where(alike_in_size).select("a", "b"), docs, least_percent)
+    links = _confirmed(nearest.join(sizes, "a").where(alike_in_size).select("a", "b"), sets, least_percent)
     groups = components(links)
     settled = buckets.where("size = 2 and doc != lead").join(nearest.select(F.col("b").alias("doc"), F.col("a").alias("lead")), ["doc", "lead"]).select("band")
     rest, turn = buckets.join(settled, "band", "left_anti").select("band", "doc", "n_shingles", "size"), 0
@@ -217,7 +218,7 @@ def near_duplicates(docs: DataFrame, least_percent: int = 80) -> DataFrame:
             tried = saved(tried.select(F.least("doc", "probe").alias("a"), F.greatest("doc", "probe").alias("b")).distinct())
         else:
             tried = _open_pairs(rest, classes, least_percent)
-        links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_confirmed(tried, docs, least_percent))
+        links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_confirmed(tried, sets, least_percent))
         groups = components(links)
         if turn == SAMPLED:
             break
