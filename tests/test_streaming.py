@@ -66,6 +66,7 @@ def test_stream_dedup_equals_batch_retention_rule(spark, sf, scratch):
     out = spark.read.parquet(sink)
     assert out.count() == out.select("partition", "offset").distinct().count()
     assert keys(out) == keys(dedup.dedup_late_data(spark, sf))
+    assert spark.read.parquet(bad).where("key is not null").count() > 0
     reasons = spark.read.parquet(bad).groupBy("reason").count().collect()
     assert sum(r["count"] for r in reasons) > 0
 
