@@ -4,7 +4,7 @@ late and replayed messages, producer resends and throughput."""
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import utc_hour
@@ -17,7 +17,7 @@ from tidemark.plans.common import (
     TOPIC_TABLES,
     messages,
 )
-from tidemark.sources.records import read_table
+from tidemark.sources.records import distinct_messages, read_table
 
 # Late threshold: the dedup store's ten-minute retention.
 LATE_AFTER_MS = 600_000
@@ -29,10 +29,10 @@ def pipe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages(spark, data_dir, MAIN_TABLE, ["key", "value", "partition", "offset", "timestamp"])
 
 
-def _topic_messages(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
-    """Messages of all record topics, with the topic name, replays once."""
+def _topic_rows(spark: SparkSession, data_dir: str, cols: list[str | Column]) -> DataFrame:
+    """Rows of all record topics, with the topic name, replayed copies included."""
     parts = [
-        messages(spark, data_dir, table, cols).withColumn("topic", F.lit(topic))
+        read_table(spark, data_dir, table).select(*cols).withColumn("topic", F.lit(topic))
         for topic, table in TOPIC_TABLES.items()
     ]
     out = parts[0]
@@ -41,9 +41,14 @@ def _topic_messages(spark: SparkSession, data_dir: str, cols: list[str]) -> Data
     return out
 
 
+def _topic_messages(spark: SparkSession, data_dir: str, cols: list[str | Column]) -> DataFrame:
+    """Messages of all record topics, with the topic name, replays once."""
+    return distinct_messages(_topic_rows(spark, data_dir, cols))
+
+
 def _bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    offsets = _topic_messages(spark, data_dir, ["partition", "offset"])
-    return log_bounds(offsets, ["topic", "partition"])
+    # Copies change neither the smallest nor the largest offset.
+    return log_bounds(_topic_rows(spark, data_dir, ["partition", "offset"]), ["topic", "partition"])
 
 
 def _commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,12 +205,16 @@ def producer_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, tombstones and value bytes per topic, partition and UTC hour."""
-    msgs = _topic_messages(spark, data_dir, ["value", "partition", "offset", "timestamp"])
+    """Messages, tombstones and value bytes per topic, partition and UTC hour.
+
+    Values are measured where they are read; their hash tells copies apart.
+    """
+    size, content = F.octet_length("value").alias("size"), F.xxhash64("value").alias("content")
+    msgs = _topic_messages(spark, data_dir, [size, content, "partition", "offset", "timestamp"])
     return msgs.groupBy("topic", "partition", utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("value").isNull()).alias("tombstones"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count_if(F.col("size").isNull()).alias("tombstones"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("value_bytes"),
     )
 
 
