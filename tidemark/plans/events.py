@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import encode_event
+from tidemark.functions.events import decode_events, encode_event
 from tidemark.functions.timecols import utc_hour
 from tidemark.operators.ordered import running_count
 from tidemark.operators.presence import last_by_arrival
@@ -20,6 +20,7 @@ from tidemark.plans.common import (
     shared,
     valid_events,
 )
+from tidemark.sources.records import distinct_messages, read_table
 
 ARRIVAL = ("offset", "partition")
 # Partitions of the target topic when publishing (the producer writes to one).
@@ -35,11 +36,13 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main-topic messages that cannot enter the event jobs, with the first reason."""
-    d = decoded(spark, data_dir, MAIN_TABLE, ["key", "value", "partition", "offset", "timestamp"])
-    return d.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "key", "value", "reason"
-    )
+    """Main-topic messages that cannot enter the event jobs, with the first reason.
+
+    Messages are decoded where they are read, so only quarantined ones are shuffled.
+    """
+    rows = read_table(spark, data_dir, MAIN_TABLE).select("key", "value", "partition", "offset", "timestamp")
+    bad = decode_events(rows).where(F.col("reason").isNotNull())
+    return distinct_messages(bad.select("partition", "offset", "timestamp", "key", "value", "reason"))
 
 
 def json_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
