@@ -153,6 +153,21 @@ def test_embedding_groups_equal_all_pairs(spark, vectors):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == {i: (counts[i], want[i]) for i, _ in vectors}
 
 
+def test_vectors_in_a_cone_are_linked_whatever_the_window(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dups, "NEIGHBOURS", 2)
+    r = np.random.default_rng(4)
+    apart = r.standard_normal((800, 48))
+    apart[1::2] = 0.7 * apart[::2] + 0.714 * apart[1::2]  # pairs at a cosine of about 0.94, all others at about 0.8
+    rows = apart / np.linalg.norm(apart, axis=1, keepdims=True) * 0.447
+    rows = np.column_stack([rows, np.full(len(rows), 0.894)])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    near = rows @ rows.T >= 0.9
+    want = groups_of(np.argwhere(np.triu(near, 1)).tolist(), range(len(rows)))
+    found = embedding_dups.near_duplicate_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")).collect()
+    right = sum((x["n_links"], x["component_id"]) == (near[x["vec_id"]].sum() - 1, want[x["vec_id"]]) for x in found)
+    assert right >= 0.99 * len(rows)
+
+
 def test_top_products_equal_a_full_sort(spark, vectors, monkeypatch):
     monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 60)
     whole = topk.whole_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), "vec_id", "embedding")
