@@ -224,6 +224,18 @@ def test_disclosing_words_are_found_and_hidden(spark):
     assert hidden[1] == "common words southtown the [TERM] wrote at [EMAIL] today" and hidden[60] is None
 
 
+def test_every_toxic_passage_is_found():
+    # Invented words stand for toxic ones.
+    weights = {f"bad{c}": 2.0 for c in "abcdefgh"} | {"odd": 1.5}
+    bad, plain = list(weights)[:8], ["plain"]
+    passages = lambda words: [(a, b) for a, b, _ in toxicity.toxic_passages(words, weights)[1]]
+    assert passages(bad + plain * 900 + bad) == [(0, 7), (908, 915)]
+    assert passages(bad + plain * 90 + bad) == [(0, 7), (98, 105)]
+    scattered = [w for b in bad for w in [b, *plain * 400]]
+    assert (len(scattered), len(scattered) + 7) in passages(scattered + bad)
+    assert passages((["odd"] + plain * 9) * 300) == []
+
+
 def test_mixture_keeps_all_and_holds_the_limit(spark):
     docs = spark.createDataFrame([(i, "a b c", None if i % 10 == 1 else "big" if i % 10 else "small") for i in range(2000)], "doc_id long, text string, source string")
     rows = mixing.mix_sources(docs).toPandas()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -102,21 +103,54 @@ def segments(scores: list[tuple[int, float]], drift: float) -> list[tuple[int, i
     return [(first, last, end - before) for first, last, before, end in runs]
 
 
+def weighted_places(words: list[str], weights: dict[str, float]) -> list[tuple[int, float]]:
+    """(place, weight) of the words that count.
+
+    A word counts again as soon as the drift since it last did outweighs it.
+    So repeating one word never adds up to a passage, but a passage counts in
+    full whatever words the text had long before.
+    """
+    last: dict[str, int] = {}
+    scored = []
+    for i, word in enumerate(words):
+        key = word if word in weights else word[:STEM] + "*"
+        if key in weights and (key not in last or DRIFT * (i - last[key]) >= abs(weights[key])):
+            last[key] = i
+            scored.append((i, weights[key]))
+    return scored
+
+
+def significant(score: float, n_words: int) -> bool:
+    """Whether clean text of n_words seldom holds a segment of this score."""
+    return score - math.log1p(n_words) >= -math.log(-math.log1p(-SIGNIFICANT))
+
+
+def toxic_passages(words: list[str], weights: dict[str, float]) -> tuple[float, list[tuple[int, int, float]]]:
+    """The score of the best segment, and all significant ones in order.
+
+    What lies between significant segments is scanned again on its own, as
+    words that counted in one segment may make up another close by.
+    """
+    best, found, parts = 0.0, [], [(0, len(words))]
+    while parts:
+        start, stop = parts.pop()
+        runs = [(start + a, start + b, score) for a, b, score in segments(weighted_places(words[start:stop], weights), DRIFT)]
+        best = max([best, *(score for *_, score in runs)])
+        if own := [run for run in runs if significant(run[2], len(words))]:
+            found += own
+            edges = [start, *(x for a, b, _ in own for x in (a, b + 1)), stop]
+            parts += [(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True) if a < b]
+    return best, sorted(found)
+
+
 def _passages(weights: dict[str, float]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             best, lengths, found = [], [], []
             for text in part.column("text").to_pylist():
                 words = WORD.findall((text or "").lower())
-                met: set[str] = set()  # a word counts where it first stands, as it did in training
-                scored = []
-                for i, word in enumerate(words):
-                    key = word if word in weights else word[:STEM] + "*"
-                    if key in weights and key not in met:
-                        met.add(key)
-                        scored.append((i, weights[key]))
-                runs = segments(scored, DRIFT)
-                best.append(max((score for *_, score in runs), default=0.0))
+                score, runs = toxic_passages(words, weights)
+                best.append(score)
                 lengths.append(len(words))
                 found.append([{"first": a, "last": b, "score": s} for a, b, s in runs])
             kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("score", pa.float64())]))
@@ -162,7 +196,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id",
         held_out("doc_id", 3, 1).alias("held_out"),
         (1 / (1 + F.exp(-total))).alias("score"),
-        F.filter("runs", lambda run: run["score"] - F.log1p("n_words") >= -np.log(-np.log1p(-SIGNIFICANT))).alias("passages"),
+        F.col("runs").alias("passages"),
     ).select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
 
 
