@@ -236,6 +236,15 @@ def test_every_toxic_passage_is_found():
     assert passages((["odd"] + plain * 9) * 300) == []
 
 
+def test_training_drops_only_copies(spark):
+    # Invented texts that all share one long word; the last two are near copies of the first.
+    r = random.Random(8)
+    rows = [(i, "extraordinarily " + " ".join(f"w{r.randrange(500)}" for _ in range(80)), i % 2) for i in range(40)]
+    rows += [(40, rows[0][1] + " more", 0), (41, rows[0][1] + " again", 1)]
+    kept = toxicity.without_copies(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert sorted(x["doc_id"] for x in kept.collect()) == [*range(40), 41]
+
+
 def test_mixture_keeps_all_and_holds_the_limit(spark):
     docs = spark.createDataFrame([(i, "a b c", None if i % 10 == 1 else "big" if i % 10 else "small") for i in range(2000)], "doc_id long, text string, source string")
     rows = mixing.mix_sources(docs).toPandas()

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import bounded_sample, chunks, held_out, saved, table
+from tidemark.llm.neardup import near_duplicates
 
 #: Labelled documents used for training, at most; small enough to send their ids to every task.
 LABELLED = 100_000
@@ -25,8 +24,6 @@ PRIOR, CERTAINTY = 10.0, 2.0
 DRIFT = 0.02
 #: A segment is significant if clean text as long holds one like it less often than this.
 SIGNIFICANT = 0.05
-#: Letters in words that are seldom shared by texts on their own account.
-LONG = 10
 #: Letters that stand for all words beginning with them.
 STEM = 5
 WORD = re.compile(r"[^\W\d_]+")
@@ -45,25 +42,24 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _fingerprint(texts: pd.Series) -> pd.Series:
-    """The least hash of a text's long words: near copies mostly share it, other texts seldom do."""
-
-    def least(text: str | None) -> int:
-        words = WORD.findall((text or "").lower())
-        return min((zlib.crc32(w.encode()) for w in words if len(w) >= LONG), default=-1 - zlib.crc32(" ".join(words).encode()))
-
-    return texts.map(least)
+def without_copies(marked: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates with the same label in marked (doc_id, text, toxic)."""
+    groups = near_duplicates(marked).select("doc_id", "component_id").distinct()
+    firsts = marked.select("doc_id", "toxic").join(groups, "doc_id").groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    firsts = saved(firsts.select("doc_id").distinct())
+    kept = marked.join(F.broadcast(firsts), "doc_id", "left_semi")
+    return kept if kept.count() == firsts.count() else kept.dropDuplicates(["doc_id", "text"])  # only repeated ids need their texts compared
 
 
 def word_weights(marked: DataFrame) -> dict[str, float]:
-    """Certain log-odds of words between toxic and clean documents (text, toxic), under a Dirichlet prior.
+    """Certain log-odds of words between toxic and clean documents (doc_id, text, toxic), under a Dirichlet prior.
 
     The prior adds PRIOR documents to each word, toxic and clean as in the
     whole sample. It pulls rare words towards zero, and what stays uncertain
-    gets no weight. Near copies count about once, else the words of one text
+    gets no weight. Near copies count once, else the words of one text
     that was copied often would pass for toxic.
     """
-    marked = marked.withColumn("print", F.pandas_udf(_fingerprint, "long")("text")).dropDuplicates(["print", "toxic"])
+    marked = without_copies(marked)
     n_toxic, n_clean = marked.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not n_toxic or not n_clean:
         return {}
