@@ -216,7 +216,7 @@ def test_personal_data_patterns():
 def test_disclosing_words_are_found_and_hidden(spark):
     # Invented: "zanzibarian" stands only near one made-up address, in three different passages.
     rows = [(i, f"common words {town} the zanzibarian wrote at kim@x.example today") for i, town in enumerate(("northtown", "southtown", "easttown"))]
-    rows += [(i, f"common words wrote today from nobody{i}") for i in range(3, 60)] + [(60, None), (None, "")]
+    rows += [(i, f"common words wrote today from the nobody{i} at home") for i in range(3, 60)] + [(60, None), (None, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in pii.find_personal_data(docs).collect()}
     assert found[0] == ["term", "email"] and found[9] == [] and found[60] == []
@@ -224,6 +224,16 @@ def test_disclosing_words_are_found_and_hidden(spark):
     assert hidden[1] == "common words southtown the [TERM] wrote at [EMAIL] today" and hidden[60] is None
 
 
+def test_disclosing_words_are_hidden_wherever_they_stand(spark):
+    # Invented names and address: "Li" stands far from the address, and once without it.
+    r = random.Random(6)
+    plain = lambda n: " ".join(r.choice(["one", "two", "red", "blue", "old", "new"]) for _ in range(n))
+    rows = [(i, f"{plain(20)} Li {plain(60)} write to someone@x.example {plain(20)}") for i in range(4)]
+    rows += [(4, "one Li two, li")] + [(i, f"{plain(40)} write to {plain(9)}") for i in range(5, 80)]
+    hidden = {x["doc_id"]: x["text"] for x in pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert hidden == {i: t.replace("Li", "[TERM]").replace("li", "[TERM]").replace("someone@x.example", "[EMAIL]") for i, t in rows}
+
+
 def test_every_toxic_passage_is_found():
     # Invented words stand for toxic ones.
     weights = {f"bad{c}": 2.0 for c in "abcdefgh"} | {"odd": 1.5}
