@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import dedup, orphans, topics, words
+from tidemark.operators.offsets import offset_ranges, outside_ranges
+from tidemark.plans import dedup, events, orphans, store, topics, words
 from tidemark.streaming import jobs
+from tidemark.streaming.tables import BatchTable
 
 
 def split_table(src: str, folder: str, parts: int) -> list[str]:
@@ -56,67 +58,80 @@ def test_pipe_resumes_without_loss_or_repeats(spark, sf, scratch):
     assert keys(out) == keys(topics.pipe_job(spark, sf))
 
 
-def test_stream_dedup_equals_batch_retention_rule(spark, sf, scratch):
-    src = os.path.join(scratch, "in")
-    os.makedirs(src)
-    split_table(os.path.join(sf, "feed_records.parquet"), src, 3)
-    sink, bad, ckpt = (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
-    for q in jobs.run_dedup(jobs.stream_records(spark, src, files_per_batch=1), sink, bad, ckpt):
-        q.awaitTermination()
+def stage(spark_dir, name, folder, parts, order=None):
+    """A landing table as files named so that a stream reads them in the given order."""
+    os.makedirs(folder)
+    staged = tempfile.mkdtemp(prefix="tidemark-staged-")
+    for place, part in enumerate(order or range(parts)):
+        path = split_table(os.path.join(spark_dir, f"{name}.parquet"), staged, parts)[part]
+        target = os.path.join(folder, f"part-{place:03d}.parquet")
+        os.link(path, target)
+        os.utime(target, (1_700_000_000 + place, 1_700_000_000 + place))
+    return folder
+
+
+def no_repeats(df):
+    return df.count() == df.select("partition", "offset").distinct().count()
+
+
+@pytest.mark.parametrize("retention_ms, job", [(None, dedup.dedup_job), (600_000, dedup.dedup_late_data)])
+def test_stopped_and_resumed_dedup_equals_batch(spark, sf, scratch, retention_ms, job):
+    source, (sink, bad, ckpt) = os.path.join(scratch, "in"), (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
+    os.makedirs(source)
+    paths = split_table(os.path.join(sf, "feed_records.parquet"), tempfile.mkdtemp(prefix="tidemark-staged-"), 4)
+    for part in (paths[:2], paths[2:]):
+        for path in part:
+            os.link(path, os.path.join(source, os.path.basename(path)))
+        jobs.run_dedup(jobs.stream_records(spark, source, files_per_batch=1), sink, bad, ckpt, retention_ms=retention_ms).awaitTermination()
     out = spark.read.parquet(sink)
-    assert out.count() == out.select("partition", "offset").distinct().count()
-    assert keys(out) == keys(dedup.dedup_late_data(spark, sf))
-    assert spark.read.parquet(bad).where("key is not null").count() > 0
-    reasons = spark.read.parquet(bad).groupBy("reason").count().collect()
-    assert sum(r["count"] for r in reasons) > 0
-
-
-def test_stream_orphans_equal_batch(spark, sf, scratch):
-    main_dir, err_dir = os.path.join(scratch, "main"), os.path.join(scratch, "err")
-    for d, t in ((main_dir, "feed_records"), (err_dir, "feed_errors")):
-        os.makedirs(d)
-        split_table(os.path.join(sf, f"{t}.parquet"), d, 1)
-    main_good, _ = jobs.split_quarantine(jobs.once_per_message(jobs.stream_records(spark, main_dir)))
-    err_good, _ = jobs.split_quarantine(jobs.once_per_message(jobs.stream_records(spark, err_dir)))
-    out = os.path.join(scratch, "out")
-    q = (
-        jobs.orphan_events(main_good, err_good).writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(scratch, "ckpt")).option("path", out)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    got = spark.read.parquet(out)
-    assert got.count() == orphans.orphan_errors_job(spark, sf).count()
-    assert keys(got) == keys(orphans.orphan_errors_job(spark, sf))
-
-
-def test_stream_grace_orphans_equal_batch(spark, sf, scratch):
-    main_dir, err_dir = os.path.join(scratch, "main"), os.path.join(scratch, "err")
-    for d, t in ((main_dir, "feed_records"), (err_dir, "feed_errors")):
-        os.makedirs(d)
-        split_table(os.path.join(sf, f"{t}.parquet"), d, 1)
-        # A far-future record on each side (made up for the test) moves the
-        # watermark past every real record so the join emits its orphans.
-        schema = pq.read_table(os.path.join(sf, f"{t}.parquet")).schema
-        far = pa.table(
-            {
-                "key": ["0"], "value": ['{"id":0,"text":"end","time":"2030-01-01 00:00:00"}'],
-                "topic": ["end"], "partition": pa.array([0], pa.int32()), "offset": pa.array([0], pa.int64()),
-                "timestamp": pa.array([1_900_000_000_000_000], pa.timestamp("us", tz="UTC")),
-            }
-        ).cast(schema)
-        pq.write_table(far, os.path.join(d, "part-999.parquet"))
-    main_good, _ = jobs.split_quarantine(jobs.once_per_message(jobs.stream_records(spark, main_dir)))
-    err_good, _ = jobs.split_quarantine(jobs.once_per_message(jobs.stream_records(spark, err_dir)))
-    out = os.path.join(scratch, "out")
-    q = (
-        jobs.orphan_events_grace(main_good, err_good).writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(scratch, "ckpt")).option("path", out)
-        .trigger(availableNow=True).start()
+    assert no_repeats(out)
+    assert keys(out) == keys(job(spark, sf))
+    assert keys(spark.read.parquet(bad)) == keys(events.json_quarantine(spark, sf))
+
+
+@pytest.mark.parametrize("grace_ms, job", [(None, orphans.orphan_errors_job), (3_000, orphans.orphan_errors_grace_job)])
+def test_orphans_do_not_depend_on_reading_order(spark, sf, scratch, grace_ms, job):
+    month = 31 * 86_400_000
+    main = jobs.stream_records(spark, stage(sf, "feed_records", os.path.join(scratch, "main"), 3, [2, 0, 1]), files_per_batch=1)
+    errors = jobs.stream_records(spark, stage(sf, "feed_errors", os.path.join(scratch, "errors"), 3, [1, 2, 0]), files_per_batch=1)
+    sink, bad = os.path.join(scratch, "out"), os.path.join(scratch, "bad")
+    stream = jobs.OrphanStream(sink, bad, os.path.join(scratch, "ckpt"), grace_ms=grace_ms, lateness_ms=month)
+    stream.run(main, errors).awaitTermination()
+    assert spark.read.parquet(sink).count() == 0
+    stream.finish(spark)
+    out = spark.read.parquet(sink)
+    assert no_repeats(out)
+    assert keys(out) == keys(job(spark, sf))
+    assert keys(spark.read.parquet(bad).where("side = 'main'")) == keys(events.json_quarantine(spark, sf))
+
+
+def records_file(folder, name, rows):
+    """Records made up for a test, as (key, value, offset, seconds)."""
+    os.makedirs(folder, exist_ok=True)
+    table = pa.table(
+        {
+            "key": pa.array([r[0] for r in rows], pa.string()), "value": pa.array([r[1] for r in rows], pa.string()), "topic": ["t"] * len(rows),
+            "partition": pa.array([0] * len(rows), pa.int32()), "offset": pa.array([r[2] for r in rows], pa.int64()),
+            "timestamp": pa.array([(1_709_251_200 + r[3]) * 1_000_000 for r in rows], pa.timestamp("us", tz="UTC")),
+        }
     )
-    q.awaitTermination()
-    got = spark.read.parquet(out).where(F.col("key") != "0")
-    assert keys(got) == keys(orphans.orphan_errors_grace_job(spark, sf))
+    pq.write_table(table, os.path.join(folder, name))
+
+
+def test_an_error_is_reported_once_main_events_are_past_it(spark, scratch):
+    main, errors, sink = (os.path.join(scratch, n) for n in ("main", "errors", "out"))
+    stream = jobs.OrphanStream(sink, os.path.join(scratch, "bad"), os.path.join(scratch, "ckpt"), lateness_ms=60_000)
+    event = lambda i: f'{{"id":{i}}}'
+    run = lambda: stream.run(jobs.stream_records(spark, main), jobs.stream_records(spark, errors)).awaitTermination()
+    found = lambda: sorted(r["key"] for r in spark.read.parquet(sink).collect())
+    # The main event of id 1 is later than its error, that of id 2 arrives late but is earlier.
+    records_file(main, "a.parquet", [(None, event(1), 0, 50)])
+    records_file(errors, "a.parquet", [(None, event(1), 0, 10), (None, event(2), 1, 40)])
+    run()
+    assert found() == []
+    records_file(main, "b.parquet", [(None, event(2), 1, 30), (None, event(3), 2, 500)])
+    run()
+    assert found() == ["1"]
 
 
 def test_stream_word_counts_end_at_batch_counts(spark, sf, scratch):
@@ -131,26 +146,51 @@ def test_stream_word_counts_end_at_batch_counts(spark, sf, scratch):
     assert sorted((r.key, bytes(r.value)) for r in last.collect()) == sorted((r.key, bytes(r.value)) for r in expected.collect())
 
 
-def test_stream_presence_upserts_deletes_and_expires(spark, scratch):
-    src = os.path.join(scratch, "in")
-    os.makedirs(src)
-    day = 86_400_000
-    # Keys and times are made up for the test: k2 is deleted, k9 arrives ten
-    # days later and moves the watermark past the other expiries.
-    rows = [("k1", "v", 0), ("k2", "v", 0), ("k2", None, 10_000), ("k3", "v", 1_000_000), ("k9", "v", 10 * day)]
-    table = pa.table(
-        {
-            "key": [r[0] for r in rows], "value": [r[1] for r in rows], "topic": ["t"] * len(rows),
-            "partition": pa.array([0] * len(rows), pa.int32()), "offset": pa.array(range(len(rows)), pa.int64()),
-            "timestamp": pa.array([1_709_251_200_000_000 + r[2] * 1000 for r in rows], pa.timestamp("us", tz="UTC")),
-        }
-    )
-    pq.write_table(table, os.path.join(src, "part-000.parquet"))
-    recs = jobs.stream_records(spark, src).withColumn("_gone", F.col("value").isNull())
-    sink = os.path.join(scratch, "out")
-    jobs.run_presence(recs, sink, os.path.join(scratch, "ckpt"), deleted="_gone").awaitTermination()
-    got = sorted((r.key, r.change) for r in spark.read.parquet(sink).collect())
-    assert got == [("k1", "expired"), ("k1", "upsert"), ("k2", "deleted"), ("k3", "expired"), ("k3", "upsert"), ("k9", "upsert")]
+def test_presence_changes(spark, scratch):
+    source, changes, day = os.path.join(scratch, "in"), os.path.join(scratch, "changes"), 86_400
+    records_file(source, "a.parquet", [("k1", "v", 0, 0), ("k2", "v", 1, 0), ("k2", None, 2, 10), ("k3", "v", 3, 1000)])
+    table = jobs.PresenceStream(os.path.join(scratch, "ckpt"), changes)
+    run = lambda: table.run(jobs.stream_records(spark, source), deleted=F.col("value").isNull()).awaitTermination()
+    run()
+    # k9 comes ten days later, k4 five days before it.
+    records_file(source, "b.parquet", [("k9", "v", 4, 10 * day), ("k4", "v", 5, 5 * day)])
+    run()
+    got = sorted((r["batch"], r["key"], r["change"]) for r in spark.read.parquet(changes).collect())
+    assert got == [(0, "k1", "upsert"), (0, "k2", "deleted"), (0, "k3", "upsert"), (1, "k1", "expired"), (1, "k3", "expired"), (1, "k4", "expired"), (1, "k4", "upsert"), (1, "k9", "upsert")]
+    assert {r["key"]: r["expired"] for r in table.read(spark).collect()} == {"k1": True, "k3": True, "k4": True, "k9": False}
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2]])
+def test_presence_table_does_not_depend_on_batches(spark, sf, scratch, order):
+    records = jobs.stream_records(spark, stage(sf, "feed_records", os.path.join(scratch, "in"), 4, order), files_per_batch=1)
+    table = jobs.PresenceStream(os.path.join(scratch, "ckpt"))
+    table.table.whole_every = 2
+    table.run(records, events=True).awaitTermination()
+    rows = lambda df: {(r["key"], r["expires_at"]) for r in df.collect()}
+    assert rows(table.read(spark)) == rows(store.presence_upsert(spark, sf))
+    assert rows(table.read(spark).where("expired")) == rows(store.presence_expiry(spark, sf))
+    again = table.table.before(spark, 3)
+    table.table.put(again, 3)
+    assert rows(table.read(spark)) != set()
+
+
+def test_a_repeated_batch_changes_nothing(spark, scratch):
+    table = BatchTable(os.path.join(scratch, "sums"), "word string, count long", jobs._summed("word"), whole_every=3)
+    counts = lambda *words: spark.createDataFrame([(w, 1) for w in words], "word string, count long")
+    for batch_id, words in enumerate(["ab", "a", "c", "ca", "b", "a", "a", "b"]):
+        table.put(counts(*words), batch_id)
+        table.put(counts(*words), batch_id)
+    assert {tuple(r) for r in table.read(spark).collect()} == {("a", 5), ("b", 3), ("c", 2)}
+    assert {tuple(r) for r in table.before(spark, 3).collect()} == {("a", 2), ("b", 1), ("c", 1)}
+
+
+def test_offset_ranges_cover_all_but_the_gaps(spark):
+    offsets = [*range(0, 100), *range(4000, 4200), 9000, 9000]
+    rows = spark.createDataFrame([(0, o) for o in offsets] + [(1, 5)], "partition int, offset long")
+    ranges = offset_ranges(rows, ["partition"])
+    assert sorted(map(tuple, ranges.collect())) == [(0, 0, 99), (0, 4000, 4199), (0, 9000, 9000), (1, 5, 5)]
+    asked = spark.createDataFrame([(0, 99), (0, 100), (0, 4100), (0, 4200), (1, 4), (1, 5), (2, 5)], "partition int, offset long")
+    assert sorted(map(tuple, outside_ranges(asked, ranges, ["partition"]).collect())) == [(0, 100), (0, 4200), (1, 4), (2, 5)]
 
 
 def test_consumer_commits_and_second_run_reads_nothing(spark, sf, scratch):
@@ -173,22 +213,3 @@ def test_starting_offsets_follow_group_setting(spark, sf):
     assert jobs.starting_offsets(settings, "feed-audit-reader", "feed-main") == "earliest"
     assert jobs.starting_offsets(settings, "feed-dedup-app", "feed-main") == "latest"
     assert jobs.starting_offsets(settings, "no-such-group", "feed-main") == "latest"
-
-
-def test_stream_dedup_restart_keeps_state(spark, sf, scratch):
-    src, staged = os.path.join(scratch, "in"), os.path.join(scratch, "staged")
-    os.makedirs(src)
-    os.makedirs(staged)
-    paths = split_table(os.path.join(sf, "feed_records.parquet"), staged, 4)
-    sink, bad, ckpt = (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
-    for p in paths[:2]:
-        os.link(p, os.path.join(src, os.path.basename(p)))
-    for q in jobs.run_dedup(jobs.stream_records(spark, src, files_per_batch=1), sink, bad, ckpt):
-        q.awaitTermination()
-    for p in paths[2:]:
-        os.link(p, os.path.join(src, os.path.basename(p)))
-    for q in jobs.run_dedup(jobs.stream_records(spark, src, files_per_batch=1), sink, bad, ckpt):
-        q.awaitTermination()
-    out = spark.read.parquet(sink)
-    assert out.count() == out.select("partition", "offset").distinct().count()
-    assert keys(out) == keys(dedup.dedup_late_data(spark, sf))

@@ -45,8 +45,10 @@ _PARSE_OPTIONS = {
     "allowComments": "false",
 }
 _SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
-# A number as written in the payload; the parser rounds long ones and drops closing zeros.
-_ID_NUMBER = r'(?<!\\)"id"\s*:\s*(-?[0-9]+)\.[0-9]+\s*[,}]'
+# The parser rounds numbers with very long fractions. With a short fraction in
+# its place, an id keeps its integer part.
+_FRACTION = r"(-?[0-9]+)\.[0-9]+(?![0-9eE])"
+# A number as written in the payload; the parser drops closing zeros.
 _TEXT_NUMBER = r'(?<!\\)"text"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
 # White space around a payload: space, tab, newline, vertical tab, form feed, return.
 _WHITESPACE = " \t\n\x0b\x0c\r"
@@ -59,6 +61,13 @@ def _once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return df.select(*df.columns, F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))
 
 
+def _integer_part_of_long_id(v: Column) -> Column:
+    """The integer part of an id with more digits than a decimal holds (null for numbers with an exponent)."""
+    short = F.from_json(F.regexp_replace(v, _FRACTION, F.lit("$1.5")), "id VARIANT", _PARSE_OPTIONS)["id"]
+    text = F.when(F.schema_of_variant(short).startswith("DECIMAL"), F.try_variant_get(short, "$", "string"))
+    return F.substring_index(text, ".", 1).try_cast("bigint")
+
+
 def decode_events(df: DataFrame, value: str | Column = "value", on_error: str = "flag") -> DataFrame:
     """Add ``id``, ``text``, ``time`` and ``reason`` decoded from a JSON value column.
 
@@ -90,7 +99,7 @@ def decode_events(df: DataFrame, value: str | Column = "value", on_error: str =
         F.when(kind == "BIGINT", F.try_variant_get(idv, "$", "bigint"))
         .when(kind == "STRING", F.when(id_text.rlike(_SIGNED_INTEGER), id_text.try_cast("bigint")))
         .when(kind.startswith("DECIMAL"), F.substring_index(id_text, ".", 1).try_cast("bigint"))
-        .when(kind == "DOUBLE", F.regexp_extract(v, _ID_NUMBER, 1).try_cast("bigint"))
+        .when(kind == "DOUBLE", _integer_part_of_long_id(v))
     )
     staged = _once(
         parsed,
