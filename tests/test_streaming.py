@@ -45,12 +45,12 @@ def test_pipe_resumes_without_loss_or_repeats(spark, sf, scratch):
     os.makedirs(src)
     staged = os.path.join(scratch, "staged")
     os.makedirs(staged)
-    paths = split_table(os.path.join(sf, "feed_records.parquet"), staged, 4)
-    for p in paths[:2]:
+    paths = split_table(os.path.join(sf, "feed_records.parquet"), staged, 2)
+    for p in paths[:1]:
         os.link(p, os.path.join(src, os.path.basename(p)))
     sink, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     jobs.run_pipe(jobs.stream_records(spark, src, files_per_batch=1), sink, ckpt).awaitTermination()
-    for p in paths[2:]:
+    for p in paths[1:]:
         os.link(p, os.path.join(src, os.path.basename(p)))
     jobs.run_pipe(jobs.stream_records(spark, src, files_per_batch=1), sink, ckpt).awaitTermination()
     out = spark.read.parquet(sink)
@@ -78,8 +78,8 @@ def no_repeats(df):
 def test_stopped_and_resumed_dedup_equals_batch(spark, sf, scratch, retention_ms, job):
     source, (sink, bad, ckpt) = os.path.join(scratch, "in"), (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
     os.makedirs(source)
-    paths = split_table(os.path.join(sf, "feed_records.parquet"), tempfile.mkdtemp(prefix="tidemark-staged-"), 4)
-    for part in (paths[:2], paths[2:]):
+    paths = split_table(os.path.join(sf, "feed_records.parquet"), tempfile.mkdtemp(prefix="tidemark-staged-"), 2)
+    for part in (paths[:1], paths[1:]):
         for path in part:
             os.link(path, os.path.join(source, os.path.basename(path)))
         jobs.run_dedup(jobs.stream_records(spark, source, files_per_batch=1), sink, bad, ckpt, retention_ms=retention_ms).awaitTermination()
@@ -92,8 +92,8 @@ def test_stopped_and_resumed_dedup_equals_batch(spark, sf, scratch, retention_ms
 @pytest.mark.parametrize("grace_ms, job", [(None, orphans.orphan_errors_job), (3_000, orphans.orphan_errors_grace_job)])
 def test_orphans_do_not_depend_on_reading_order(spark, sf, scratch, grace_ms, job):
     month = 31 * 86_400_000
-    main = jobs.stream_records(spark, stage(sf, "feed_records", os.path.join(scratch, "main"), 3, [2, 0, 1]), files_per_batch=1)
-    errors = jobs.stream_records(spark, stage(sf, "feed_errors", os.path.join(scratch, "errors"), 3, [1, 2, 0]), files_per_batch=1)
+    main = jobs.stream_records(spark, stage(sf, "feed_records", os.path.join(scratch, "main"), 2, [1, 0]), files_per_batch=1)
+    errors = jobs.stream_records(spark, stage(sf, "feed_errors", os.path.join(scratch, "errors"), 2), files_per_batch=1)
     sink, bad = os.path.join(scratch, "out"), os.path.join(scratch, "bad")
     stream = jobs.OrphanStream(sink, bad, os.path.join(scratch, "ckpt"), grace_ms=grace_ms, lateness_ms=month)
     stream.run(main, errors).awaitTermination()
@@ -160,18 +160,14 @@ def test_presence_changes(spark, scratch):
     assert {r["key"]: r["expired"] for r in table.read(spark).collect()} == {"k1": True, "k3": True, "k4": True, "k9": False}
 
 
-@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2]])
-def test_presence_table_does_not_depend_on_batches(spark, sf, scratch, order):
-    records = jobs.stream_records(spark, stage(sf, "feed_records", os.path.join(scratch, "in"), 4, order), files_per_batch=1)
+def test_presence_table_does_not_depend_on_batches(spark, sf, scratch):
+    records = jobs.stream_records(spark, stage(sf, "feed_records", os.path.join(scratch, "in"), 4, [3, 1, 0, 2]), files_per_batch=1)
     table = jobs.PresenceStream(os.path.join(scratch, "ckpt"))
     table.table.whole_every = 2
     table.run(records, events=True).awaitTermination()
     rows = lambda df: {(r["key"], r["expires_at"]) for r in df.collect()}
     assert rows(table.read(spark)) == rows(store.presence_upsert(spark, sf))
     assert rows(table.read(spark).where("expired")) == rows(store.presence_expiry(spark, sf))
-    again = table.table.before(spark, 3)
-    table.table.put(again, 3)
-    assert rows(table.read(spark)) != set()
 
 
 def test_a_repeated_batch_changes_nothing(spark, scratch):

@@ -21,6 +21,9 @@ CASES = [
     ('{"id":6.99999999999999999999}', None, 6),
     ('{"id":1599999999987650001.000000000000000000001}', None, 1599999999987650001),
     (' {"id":-3.5} \n', None, -3),
+    ('{"text":{"id":6.5},"id":7.' + "9" * 45 + "}", None, 7),
+    ('{"\\u0069d":7.' + "9" * 45 + "}", None, 7),
+    ('{"id":1.5e3}', "bad_id", None),
 ]
 
 

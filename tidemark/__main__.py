@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from tidemark.plans import dedup, events, orphans, store, summaries, topics, words
+from tidemark.plans import dedup, events, orphans, publish, resume, store, streams, summaries, topics, words
 from tidemark.session import local_session
 
-JOB_MODULES = (dedup, events, orphans, store, summaries, topics, words)
+JOB_MODULES = (dedup, events, orphans, publish, resume, store, streams, summaries, topics, words)
 
 
 def find_job(name: str):

@@ -50,6 +50,9 @@ _SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 _FRACTION = r"(-?[0-9]+)\.[0-9]+(?![0-9eE])"
 # A number as written in the payload; the parser drops closing zeros.
 _TEXT_NUMBER = r'(?<!\\)"text"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+# Seconds since 1970 from the year 1 to the end of 9999.
+_SECONDS = (-62_135_596_800, 253_402_300_799)
 # White space around a payload: space, tab, newline, vertical tab, form feed, return.
 _WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -68,19 +71,9 @@ def _integer_part_of_long_id(v: Column) -> Column:
     return F.substring_index(text, ".", 1).try_cast("bigint")
 
 
-def decode_events(df: DataFrame, value: str | Column = "value", on_error: str = "flag") -> DataFrame:
-    """Add ``id``, ``text``, ``time`` and ``reason`` decoded from a JSON value column.
-
-    ``reason`` is null for a valid payload with an id, ``'null_id'`` for a
-    valid payload without one, and otherwise the first failing rule of
-    ``REASONS``. Decoded fields are null unless the payload is valid.
-
-    ``on_error="fail"`` stops the job at the first invalid payload instead
-    (a null id is not an error).
-    """
-    if on_error not in ("flag", "fail"):
-        raise ValueError("on_error must be 'flag' or 'fail'")
-    v = col_of(value)
+def _read_fields(df: DataFrame, v: Column) -> DataFrame:
+    """Add the payload's fields as they stand: ``_id``, ``_text``, ``_time``, whether
+    they can be used, and ``_malformed`` if the value is no JSON object."""
     parsed = _once(
         df,
         {
@@ -111,27 +104,40 @@ def decode_events(df: DataFrame, value: str | Column = "value", on_error: str =
             "_text": F.when(text.rlike("^-?[0-9]"), F.coalesce(F.nullif(F.regexp_extract(v, _TEXT_NUMBER, 1), F.lit("")), text)).otherwise(text),
         },
     )
-    keys = F.col("_keys")
-    id_ok = F.col("_parsed.id").isNull() | (F.col("_id_kind") == "VOID") | F.col("_id").isNotNull()
     malformed = (
         F.col("_parsed._malformed").isNotNull()
-        | keys.isNull()
+        | F.col("_keys").isNull()
         | ~F.col("_trimmed").endswith("}")
         # As the only member of a list, the object can have nothing behind it.
         | ~F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
     )
-    unknown = F.exists(keys, lambda k: ~k.isin(*EVENT_FIELDS))
-    bad_time = time_text.isNotNull() & F.col("_time").isNull()
+    id_ok = F.col("_parsed.id").isNull() | (F.col("_id_kind") == "VOID") | F.col("_id").isNotNull()
+    return staged.select("*", malformed.alias("_malformed"), id_ok.alias("_id_ok"), (time_text.isNull() | F.col("_time").isNotNull()).alias("_time_ok"))
+
+
+def decode_events(df: DataFrame, value: str | Column = "value", on_error: str = "flag") -> DataFrame:
+    """Add ``id``, ``text``, ``time`` and ``reason`` decoded from a JSON value column.
+
+    ``reason`` is null for a valid payload with an id, ``'null_id'`` for a
+    valid payload without one, and otherwise the first failing rule of
+    ``REASONS``. Decoded fields are null unless the payload is valid.
+
+    ``on_error="fail"`` stops the job at the first invalid payload instead
+    (a null id is not an error).
+    """
+    if on_error not in ("flag", "fail"):
+        raise ValueError("on_error must be 'flag' or 'fail'")
+    v = col_of(value)
     reason = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.col("_trimmed") == "", F.lit("blank"))
-        .when(malformed, F.lit("malformed"))
-        .when(unknown, F.lit("unknown_field"))
-        .when(~id_ok, F.lit("bad_id"))
-        .when(bad_time, F.lit("bad_time"))
+        .when(F.col("_malformed"), F.lit("malformed"))
+        .when(F.exists("_keys", lambda k: ~k.isin(*EVENT_FIELDS)), F.lit("unknown_field"))
+        .when(~F.col("_id_ok"), F.lit("bad_id"))
+        .when(~F.col("_time_ok"), F.lit("bad_time"))
         .when(F.col("_id").isNull(), F.lit("null_id"))
     )
-    staged = staged.withColumn("reason", reason)
+    staged = _read_fields(df, v).withColumn("reason", reason)
     valid = F.col("reason").isNull() | (F.col("reason") == "null_id")
     if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("invalid event payload: "), F.col("reason")))
@@ -145,6 +151,53 @@ def decode_events(df: DataFrame, value: str | Column = "value", on_error: str =
     )
 
 
+def repair_events(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``repaired``: the payload as a valid event, or null where it is not clear what it should be.
+
+    Two things are put right. Fields other than id, text and time are dropped;
+    and a time written as ``yyyy-MM-ddTHH:mm:ssZ`` or as whole seconds since
+    1970 is written the usual way. An event without a usable id, or with
+    any other time, is left for a person to look at.
+    """
+    v = F.col(value)
+    raw = F.from_json(v, "time VARIANT", _PARSE_OPTIONS)["time"]
+    staged = _once(_read_fields(df, v), {"_time_kind": F.schema_of_variant(raw), "_time_text": F.try_variant_get(raw, "$", "string")})
+    text = F.col("_time_text")
+    iso = F.when(text.rlike(_ISO_TIME), parse_utc_seconds(F.concat_ws(" ", F.substring(text, 1, 10), F.substring(text, 12, 8))))
+    seconds = text.try_cast("bigint")
+    time = (
+        F.when(F.col("_time_kind") == "STRING", F.coalesce("_time", iso))
+        .when((F.col("_time_kind") == "BIGINT") & seconds.between(*_SECONDS), F.timestamp_seconds(F.when(seconds.between(*_SECONDS), seconds)))
+    )
+    no_time = F.col("_time_kind").isNull() | (F.col("_time_kind") == "VOID")
+    clear = ~F.col("_malformed") & F.col("_id").isNotNull() & (no_time | time.isNotNull())
+    return staged.select(*df.columns, F.when(clear, encode_event("_id", "_text", time)).alias("repaired"))
+
+
+# How the types of JSON values are called, by the beginning of Spark's name for them.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "OBJECT": "object", "ARRAY": "array"}
+
+
+def json_shape(value: str | Column) -> Column:
+    """Names and types of a JSON object's fields by name, such as ``{id:number,text:string}``.
+
+    A name that occurs twice counts with its last value.
+    """
+    fields = F.reverse(F.map_entries(F.from_json(col_of(value), "MAP<STRING, VARIANT>", _PARSE_OPTIONS)))
+    names = F.transform(fields, lambda f: f["key"])
+    last = F.filter(fields, lambda f, i: F.array_position(names, f["key"]) == i + 1)
+
+    def described(field: Column) -> Column:
+        kind, name = F.schema_of_variant(field["value"]), F.lit("number")
+        for start, called in _JSON_TYPES.items():
+            name = F.when(kind.startswith(start), called).otherwise(name)
+        return F.concat(field["key"], F.lit(":"), F.when(kind.isNull(), "null").otherwise(name))
+
+    # Sorted as (name, text), since a colon would sort among the characters of longer names.
+    parts = F.array_sort(F.transform(last, lambda f: F.struct(f["key"], described(f))))
+    return F.concat(F.lit("{"), F.array_join(F.transform(parts, lambda p: p["col2"]), ","), F.lit("}"))
+
+
 def is_valid(reason: str | Column = "reason") -> Column:
     """The payload decodes (its id may still be null)."""
     r = col_of(reason)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import decode_events
+from tidemark.functions.events import decode_events, repair_events
 from tidemark.sources.records import distinct_messages, read_table
 
 MAIN_TABLE = "feed_records"
@@ -82,6 +82,22 @@ def good_events(
     return d.where(F.col("reason").isNull()).drop("reason")
 
 
+def quarantined(spark: SparkSession, data_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Messages that cannot enter the event jobs, with their ``reason``.
+
+    Messages are decoded where they are read, so only these are shuffled.
+    """
+    cols = columns or ["partition", "offset", "timestamp", "key", "value"]
+    bad = decode_events(read_table(spark, data_dir, table).select(*cols)).where(F.col("reason").isNotNull())
+    return distinct_messages(bad.select(*cols, "reason"))
+
+
+def repaired_messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Quarantined messages that can be repaired: ``id, partition, offset, timestamp, repaired``."""
+    mended = repair_events(quarantined(spark, data_dir, table, ["partition", "offset", "timestamp", "value"])).where(F.col("repaired").isNotNull())
+    return decode_events(mended.drop("reason"), "repaired").select("id", "partition", "offset", "timestamp", "repaired")
+
+
 def valid_events(
     spark: SparkSession,
     data_dir: str,

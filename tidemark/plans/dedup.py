@@ -26,6 +26,7 @@ from tidemark.plans.common import (
     decoded,
     good_events,
     messages,
+    repaired_messages,
     shared,
     valid_events,
 )
@@ -124,6 +125,27 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to change in the published deduplicated feed once repaired messages count as good.
+
+    A repaired message is added unless an earlier one covers it, and a published
+    one is withdrawn if a repaired one now does. Only ids with repaired
+    messages are looked at.
+    """
+    mended = shared(repaired_messages(spark, data_dir, MAIN_TABLE)).withColumn("_t", F.unix_millis("timestamp"))
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM).withColumn("_t", F.unix_millis("timestamp"))
+    touched = good.join(mended.select("id").distinct(), "id", "left_semi").select("id", "_t", *ARRIVAL, F.lit(False).alias("_mended"))
+    every = touched.unionByName(mended.select("id", "_t", *ARRIVAL, F.lit(True).alias("_mended")))
+    after = duplicate_flags(every, "id", "_t", ARRIVAL, DEFAULT_WINDOW_MS, carry=["id", "_mended"])
+    before = duplicate_flags(touched, "id", "_t", ARRIVAL, DEFAULT_WINDOW_MS).where("not is_duplicate").drop("is_duplicate")
+    key = F.col("id").cast("string").alias("key")
+    added = after.where("_mended and not is_duplicate").select(*ARRIVAL).join(mended, [*ARRIVAL])
+    withdrawn = after.where("not _mended and is_duplicate").join(before, [*ARRIVAL]).select(*ARRIVAL, "id")
+    original = messages(spark, data_dir, MAIN_TABLE, ["value", "partition", "offset", "timestamp"])
+    out = added.select("partition", "offset", F.lit("add").alias("action"), key, F.col("repaired").alias("value"), "timestamp")
+    return out.unionByName(original.join(withdrawn, [*ARRIVAL]).select("partition", "offset", F.lit("withdraw").alias("action"), key, "value", "timestamp"))
+
+
 def dedup_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept and dropped good main-topic messages for several window lengths."""
     good = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM).select(

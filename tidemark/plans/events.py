@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import decode_events, encode_event
+from tidemark.functions.events import decode_events, encode_event, json_shape, repair_events
 from tidemark.functions.timecols import utc_hour
 from tidemark.operators.ordered import running_count
 from tidemark.operators.presence import last_by_arrival
@@ -17,6 +17,7 @@ from tidemark.plans.common import (
     MAIN_TABLE,
     decoded,
     good_events,
+    quarantined,
     shared,
     valid_events,
 )
@@ -36,13 +37,31 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main-topic messages that cannot enter the event jobs, with the first reason.
+    """Main-topic messages that cannot enter the event jobs, with the first reason."""
+    return quarantined(spark, data_dir, MAIN_TABLE)
 
-    Messages are decoded where they are read, so only quarantined ones are shuffled.
+
+def quarantine_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined messages of both event topics, repaired where it is clear what the event should be."""
+    parts = [repair_events(quarantined(spark, data_dir, table)).withColumn("topic", F.lit(topic)) for topic, table in EVENT_TOPICS]
+    return parts[0].unionByName(parts[1]).select("topic", "partition", "offset", "timestamp", "key", "value", "reason", "repaired")
+
+
+def payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON shapes that producers send to both event topics, with first and last sighting.
+
+    A new shape is the first sign of a changed producer.
     """
-    rows = read_table(spark, data_dir, MAIN_TABLE).select("key", "value", "partition", "offset", "timestamp")
-    bad = decode_events(rows).where(F.col("reason").isNotNull())
-    return distinct_messages(bad.select("partition", "offset", "timestamp", "key", "value", "reason"))
+    parts = []
+    for topic, table in EVENT_TOPICS:
+        rows = decode_events(read_table(spark, data_dir, table).select("value", "partition", "offset", "timestamp"))
+        no_object = F.col("reason").isin("null_value", "blank", "malformed")
+        shape = F.when(F.coalesce(no_object, F.lit(False)), "none").otherwise(json_shape("value"))
+        seen = distinct_messages(rows.select("partition", "offset", "timestamp", shape.alias("shape"), F.col("reason").isNull().alias("_good")))
+        parts.append(seen.withColumn("topic", F.lit(topic)))
+    return parts[0].unionByName(parts[1]).groupBy("topic", "shape").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("_good").alias("good"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
 
 
 def json_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

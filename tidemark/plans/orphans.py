@@ -14,10 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import decode_events
-from tidemark.functions.timecols import utc_hour
+from tidemark.functions.timecols import from_epoch_ms, utc_hour
 from tidemark.operators.dedup import DEFAULT_WINDOW_MS, duplicate_flags
-from tidemark.operators.joins import matched_in_range, nearest_before_after, unseen
-from tidemark.plans.common import DECODED_EVENTS_SQL, ERRORS_TABLE, MAIN_TABLE, as_output_record, good_events, messages
+from tidemark.operators.joins import matched_in_range, nearest_before_after, unseen, with_nearest_main
+from tidemark.operators.ordered import neighbour, running_total
+from tidemark.plans.common import (
+    DECODED_EVENTS_SQL,
+    ERRORS_TABLE,
+    MAIN_TABLE,
+    as_output_record,
+    good_events,
+    messages,
+    repaired_messages,
+    shared,
+)
 
 ARRIVAL = ("offset", "partition")
 SLIM = ["id", "partition", "offset", "timestamp"]
@@ -114,6 +124,89 @@ def error_match_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_main_event(errors: DataFrame, main: DataFrame, grace_ms: int = GRACE_MS, ttl_ms: int = TTL_MS) -> DataFrame:
+    """Errors with ``main``: the time, offset and partition of their main event, null for an orphan.
+
+    That is the latest main event of the id from ``ttl_ms`` before the error to
+    ``grace_ms`` after it; of several at the same time, the last to arrive.
+    """
+    t = F.unix_millis("timestamp")
+    slim = main.select("id", "offset", "partition", t.alias("_t"))
+    near = with_nearest_main(errors.withColumn("_t", t), slim, "id", "_t", ARRIVAL, "_main", reach_ms=grace_ms)
+    return near.withColumn("main", F.when(F.col("_main.t") >= F.col("_t") - ttl_ms, F.col("_main"))).drop("_t", "_main")
+
+
+def error_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good error event with the main event it belongs to, for triage; orphans have none."""
+    main = shared(good_events(spark, data_dir, MAIN_TABLE, keep=[*SLIM, "text", "time"]))
+    errors = good_events(spark, data_dir, ERRORS_TABLE, keep=[*SLIM, "text"])
+    matched = with_main_event(errors, main).select(
+        "partition", "offset", "timestamp", "id", F.col("text").alias("error_text"),
+        F.col("main.partition").alias("main_partition"), F.col("main.offset").alias("main_offset"),
+    )
+    details = main.select(
+        F.col("partition").alias("main_partition"), F.col("offset").alias("main_offset"), F.col("timestamp").alias("main_timestamp"),
+        F.col("text").alias("main_text"), F.col("time").alias("main_time"),
+    )
+    joined = matched.join(details, ["main_partition", "main_offset"], "left")
+    return joined.select("partition", "offset", "timestamp", "id", "error_text", "main_partition", "main_offset", "main_timestamp", "main_text", "main_time")
+
+
+def orphan_cause_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each orphan error has no main event, and the main event that nearly was one.
+
+    Main messages that can be repaired count under their repaired id. The cause
+    is ``quarantined`` if one of them would have matched; else ``late`` if a
+    main event came after the grace period, ``expired`` if one had come before
+    the time-to-live, and ``never_came``.
+    """
+    good = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM)
+    errors = good_events(spark, data_dir, ERRORS_TABLE, keep=SLIM)
+    mended = repaired_messages(spark, data_dir, MAIN_TABLE).select(*SLIM)
+    t = F.unix_millis("timestamp").alias("_t")
+    every = good.unionByName(mended).select("id", "offset", "partition", t)
+    found = orphan_errors_grace(good, errors).select("*", t)
+    found = with_nearest_main(found, every, "id", "_t", ARRIVAL, "_before")
+    found = with_nearest_main(found, every, "id", "_t", ARRIVAL, "_after", after=True)
+    back, ahead = F.col("_t") - F.col("_before.t"), F.col("_after.t") - F.col("_t")
+    near, soon = F.coalesce(back <= TTL_MS, F.lit(False)), F.coalesce(ahead <= GRACE_MS, F.lit(False))
+    take_after = F.when(near & soon, ahead <= back).when(near, False).otherwise(ahead.isNotNull())
+    cause = F.when(near | soon, "quarantined").when(ahead.isNotNull(), "late").when(back.isNotNull(), "expired").otherwise("never_came")
+    main = F.when(take_after, F.col("_after")).otherwise(F.col("_before"))
+    return found.select(
+        "partition", "offset", "timestamp", "id", cause.alias("cause"),
+        main["partition"].alias("main_partition"), main["offset"].alias("main_offset"), (main["t"] - F.col("_t")).alias("delay_ms"),
+    )
+
+
+def orphan_incidents(main: DataFrame, orphans: DataFrame) -> DataFrame:
+    """Orphan errors (``id, text, partition, offset, timestamp``) as incidents.
+
+    An id's orphans belong to one incident until a main event of the id
+    arrives; the next orphan then opens another.
+    """
+    t = F.unix_millis("timestamp").alias("_t")
+    slim = main.select("id", "offset", "partition", t)
+    rows = with_nearest_main(orphans.select("*", t), slim, "id", "_t", ARRIVAL, "_before")
+    rows = with_nearest_main(rows, slim, "id", "_t", ARRIVAL, "_after", after=True)
+    order, hours = ["_t", *ARRIVAL], F.floor(F.col("_t") / 3_600_000).cast("long")
+    rows = neighbour(rows, ["id"], order, ["_t"], "_previous", block=hours)
+    opens = F.col("_previous").isNull() | (F.col("_before.t") > F.col("_previous._t"))
+    rows = running_total(rows.withColumn("_opens", F.when(opens, 1).otherwise(0)), ["id"], order, "_opens", "_incident", block=hours)
+    last = F.struct(*order)
+    return rows.groupBy("id", "_incident").agg(
+        F.min("timestamp").alias("opened_at"), F.max("timestamp").alias("last_error_at"), F.count(F.lit(1)).alias("errors"),
+        F.max_by("text", last).alias("last_text"), from_epoch_ms(F.max_by("_after.t", last)).alias("resolved_at"),
+    ).drop("_incident")
+
+
+def orphan_incident_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert table of orphan errors: one incident per id from its first orphan until the main event arrives."""
+    main = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM)
+    errors = good_events(spark, data_dir, ERRORS_TABLE, keep=[*SLIM, "text"])
+    return orphan_incidents(main, orphan_errors_grace(main, errors))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 _ERRORS_AND_MAIN = (
     "WITH "

@@ -6,6 +6,9 @@ and tests.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every tidemark session wants: UTC wall clock for display, adaptive
@@ -41,3 +44,17 @@ def local_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for what one run of a job stores, on storage that all executors share.
+
+    It lies below ``spark.checkpoint.dir``. Only a local session may go without
+    that setting; it gets a temporary folder. The folder stays after the run.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="tidemark-")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
