@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Text bytes that a task turns into arrays at once, unless one text is longer.
 CHUNK_BYTES = 4 << 20
+#: Parts in which shares of a table are told: enough that a share of any table is never rounded to nothing.
+SHARES = 1 << 53
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,4 +113,4 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """About `most` rows, or all if there are fewer; a hash of the key decides, so a rerun picks the same ones."""
     share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(SHARES)) < int(share * SHARES))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import chunks, held_out, table
+from tidemark.llm.common import SHARES, chunks, held_out, table
 
 #: Bytes in a window, filter widths and filters of each width.
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 16
@@ -133,11 +133,11 @@ def identify_language(docs: DataFrame) -> DataFrame:
     """
     usable = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & ~held_out("doc_id", 4, 2) & F.col("doc_id").isNotNull())
     counts = {lang: n for lang, n in usable.groupBy("lang").count().collect()}
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(1e6 * min(1, DOCUMENTS / n))))) if counts else None
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(SHARES * min(1, DOCUMENTS / n))))) if counts else None
     languages = sorted(counts)
     scorer = _without_languages
     if languages:
-        sample = usable.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+        sample = usable.where((F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
         drawn = sample.mapInArrow(_draw, "lang string, bytes binary").toPandas()
         network = ByteNetwork(languages)
         if len(drawn):

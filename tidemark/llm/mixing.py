@@ -82,9 +82,10 @@ def mix_sources(docs: DataFrame, repeats: float = REPEATS, evenness: float = EVE
 
 def repeat_by_mixture(docs: DataFrame) -> DataFrame:
     """docs with each row repeated as often as the mixture uses it."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copy").alias("_last_copy"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).select(*(docs[c] for c in docs.columns), "_last_copy")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_last_copy")))).select(*docs.columns)
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copy").alias("last"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return joined.select("row", F.explode(F.sequence(F.lit(0), F.col("last")))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,8 @@ CAPACITY = 2048
 #: How the byte-level vocabulary cuts text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Strings that the vocabulary holds as one token, which no merge reaches.
+ADDED = {"<|endoftext|>": 50256}
 #: White space as SPLIT_PATTERN knows it, for a character class.
 SPACES = r"\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: Token that ends every document.
@@ -43,7 +45,7 @@ def vocabulary(folder: str) -> tuple[tiktoken.Encoding, np.ndarray]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED), sizes
 
 
 def token_ids(texts: pa.Array, folder: str) -> Iterator[np.ndarray]:
@@ -52,11 +54,13 @@ def token_ids(texts: pa.Array, folder: str) -> Iterator[np.ndarray]:
     A space with a word behind it always begins a token. So texts are cut at
     spaces and each different part is encoded once. Texts in which a space
     stands between or after other white space don't follow that rule and are
-    encoded whole.
+    encoded whole, and so are those that hold an added token.
     """
     encoder, sizes = vocabulary(folder)
     texts = pc.fill_null(texts, "")
     whole = pc.match_substring_regex(texts, f"[{SPACES}] ([{SPACES}]|\\z)").to_numpy(zero_copy_only=False)
+    for added in ADDED:
+        whole = whole | pc.match_substring(texts, added).to_numpy(zero_copy_only=False)
     lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
     bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
     coded = lists.flatten().dictionary_encode()
@@ -85,7 +89,7 @@ def token_ids(texts: pa.Array, folder: str) -> Iterator[np.ndarray]:
     ids = flat[source]
     edges = before[bounds + np.arange(len(bounds))]
     for i, (start, stop) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-        yield np.array([*encoder.encode_ordinary(texts[i].as_py()), END], np.uint32) if whole[i] else ids[start:stop]
+        yield np.array([*encoder.encode(texts[i].as_py(), allowed_special="all"), END], np.uint32) if whole[i] else ids[start:stop]
 
 
 def _pieces(folder: str, capacity: int):

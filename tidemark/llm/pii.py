@@ -220,9 +220,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column holds the places of disclosing terms."""
     for part in chunks(batches):
         texts = []
-        for text, terms in zip(part.column("text").to_pylist(), part.column("terms").to_pylist(), strict=True):
+        for text, terms in zip(part.column("text").to_pylist(), part.column(part.num_columns - 1).to_pylist(), strict=True):
             if text is not None:
                 pieces, done = [], 0
                 for a, b, kind in sorted([*patterns(text), *((t["start"], t["stop"], "term") for t in terms or [])]):
@@ -232,14 +233,15 @@ def _redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = "".join([*pieces, text[done:]])
             texts.append(text)
         at = part.schema.get_field_index("text")
-        yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).drop_columns(["terms"])
+        yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).select(range(part.num_columns - 1))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """docs with every span of personal data in text replaced by its kind in brackets; null texts stay null."""
     _, found = _scanned(docs)
     same = docs["doc_id"].eqNullSafe(found["term_doc"]) & (F.xxhash64(docs["text"]) == found["term_print"])
-    return docs.join(found, same, "left").select(*(docs[c] for c in docs.columns), "terms").mapInArrow(_redacted, docs.schema)
+    free = "terms" + "_" * max(map(len, docs.columns))
+    return docs.join(found, same, "left").select(*(docs[c] for c in docs.columns), found["terms"].alias(free)).mapInArrow(_redacted, docs.schema)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

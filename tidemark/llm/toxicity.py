@@ -78,25 +78,27 @@ def segments(scores: list[tuple[int, float]], drift: float) -> list[tuple[int, i
     scores has the places with a weight in order; every place without one
     costs drift. Each positive place opens a run, which takes in earlier runs
     as long as the text from there on scores more than what it would leave.
+    A run knows the nearest earlier one with a lower total before it, so no
+    run is passed over twice.
     """
-    runs: list[tuple[int, int, float, float]] = []  # first, last, total before the run, total at its end
+    runs: list[tuple[int, int, float, float, int]] = []  # first, last, total before the run, total at its end, nearest lower run
     total, at = 0.0, -1
     for place, score in scores:
         total -= drift * (place - at - 1)
         before, total, at = total, total + score, place
         if score <= 0:
             continue
-        first = place
-        while runs:
-            k = len(runs) - 1
+        first, k = place, len(runs) - 1
+        while True:
             while k >= 0 and runs[k][2] >= before:
-                k -= 1
+                k = runs[k][4]
             if k < 0 or runs[k][3] >= total:
                 break
-            first, before = runs[k][0], runs[k][2]
+            first, _, before, _, lower = runs[k]
             del runs[k:]
-        runs.append((first, place, before, total))
-    return [(first, last, end - before) for first, last, before, end in runs]
+            k = lower
+        runs.append((first, place, before, total, k))
+    return [(first, last, end - before) for first, last, before, end, _ in runs]
 
 
 def weighted_places(words: list[str], weights: dict[str, float]) -> list[tuple[int, float]]:
