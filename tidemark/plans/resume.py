@@ -69,11 +69,12 @@ class OrphanApp:
         decoded, ends, position = {}, None, 0
         for topic, table in TOPICS:
             records = read_table(self.spark, self.data_dir, table).select("key", "value", "partition", "offset", "timestamp")
-            # One row per partition: where this run begins and ends.
+            # One row per partition: where this run begins and ends. Sent to
+            # every task, so that no task gets a whole partition's log.
             found = unread_range(records, settings, commits, self.group, topic).collect()
             position += sum(r["start_offset"] for r in found)
             ranges = self.spark.createDataFrame(found, "partition int, start_offset long, log_end long")
-            unread = records.join(ranges, "partition").where("offset >= start_offset and offset < log_end").select(*records.columns)
+            unread = records.join(F.broadcast(ranges), "partition").where("offset >= start_offset and offset < log_end").select(*records.columns)
             decoded[topic] = decode_events(distinct_messages(unread)).persist()
             new = ranges.select(F.lit(self.group).alias("group_id"), F.lit(topic).alias("topic"), "partition", F.col("log_end").alias("committed_offset"), F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"))
             ends = new if ends is None else ends.unionByName(new)
@@ -86,7 +87,7 @@ class OrphanApp:
         log = self.changelog(position)
         orphans = orphans_after_restart(restore_store(log), main, errors).select(F.col("id").cast("string").alias("key"), "value", "partition", "offset", "timestamp")
         log_ends = log.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-        writes = running_count(main.select("id", "partition", "offset", "timestamp"), ["partition"], ["offset"], "_n").join(log_ends, "partition", "left")
+        writes = running_count(main.select("id", "partition", "offset", "timestamp"), ["partition"], ["offset"], "_n").join(F.broadcast(log_ends), "partition", "left")
         writes = writes.select(
             F.col("id").cast("string").alias("key"), long_to_bytes(F.unix_millis("timestamp") + STORED_EXPIRY_ADD_MS).alias("value"),
             "partition", (F.coalesce("_end", F.lit(0)) + F.col("_n") - 1).alias("offset"), "timestamp",
