@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import chunks, mix, saved, split_words, table, window_hashes, word_hashes
@@ -23,7 +23,7 @@ BANDS, BAND_ROWS = 25, 5
 SAMPLED, SAMPLE = 2, 4
 #: Texts whose signatures one task compares with as many others, and how far below the limit, in standard
 #: errors of a signature, a pair may seem and still be compared on its full sets.
-BLOCK, MARGIN = 1024, 4.0
+BLOCK, MARGIN = 1024, 5.0
 #: Bins in which a set's shingles are counted. Two sets share at most the sum of their bins' smaller counts.
 BINS = 256
 
@@ -89,7 +89,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches):
         sets = shingles(part.column("text"))
         least = signatures(sets)
-        short = (mix(least) >> np.uint64(48)).astype(np.uint16)
+        short = (mix(least) >> np.uint64(56)).astype(np.uint8)
         least = least[:, : BANDS * BAND_ROWS].reshape(len(sets), BANDS, BAND_ROWS)
         keys = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(BAND_ROWS):
@@ -136,30 +136,46 @@ def _promising(least_percent: int):
     def compare(_, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         a, b = [], []
         if len(left) and len(right):
-            one, two = (np.frombuffer(b"".join(side["signature"]), np.uint16).reshape(-1, SLOTS) for side in (left, right))
+            one, two = (np.frombuffer(b"".join(side["signature"]), np.uint8).reshape(-1, SLOTS) for side in (left, right))
             counted, counts = (np.frombuffer(b"".join(side["counts"]), np.uint8).reshape(-1, BINS) for side in (left, right))
-            ids, others, groups = left["doc"].to_numpy(), right["doc"].to_numpy(), right["component"].to_numpy()
-            for row, bins, doc, group in zip(one, counted, ids, left["component"], strict=True):
-                near = np.flatnonzero(((two == row).sum(axis=1) >= enough) & (groups != group) & (others > doc))
+            others, groups = right["doc"].to_numpy(), right["component"].to_numpy()
+            for row, bins, doc, group in zip(one, counted, left["doc"], left["component"], strict=True):
+                near = np.flatnonzero(((two == row).sum(axis=1) >= enough) & (groups != group))
                 near = others[near[may_be_similar(bins, counts[near], least_percent)]]
-                a.append(np.full(len(near), doc))
-                b.append(near)
+                a.append(np.minimum(near, doc))
+                b.append(np.maximum(near, doc))
         return pd.DataFrame({"a": np.concatenate(a) if a else [], "b": np.concatenate(b) if b else []}, dtype=np.int64)
 
     return compare
 
 
 def _open_pairs(rest: DataFrame, classes: DataFrame, least_percent: int) -> DataFrame:
-    """The promising pairs (a, b) of all buckets in rest (band, doc, component, size), compared block by block."""
-    members = saved(
-        rest.join(classes.select(F.col("first_id").alias("doc"), "signature", "counts"), "doc")
-        .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    """The promising pairs (a, b) of all buckets in rest (band, doc, component, size), compared block by block.
+
+    The members of a bucket's largest group are linked already, so only the
+    others look for partners, among all members. A bucket with one large group
+    and a few others is sent once, not once per block.
+    """
+    largest = rest.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"))
+    members = rest.join(largest, "band").select(
+        "band", "doc", "component", (F.col("component") != F.col("largest.component")).alias("seeks"),
+        F.ceil((F.col("size") - F.col("largest.n")) / BLOCK).cast("int").alias("seeking"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
     )
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["band", "doc", "component", "signature", "counts"]
-    left = members.select(*columns, F.col("own").alias("l"), every.alias("r")).groupBy("band", "l", "r")
-    right = members.select(*(F.col(c).alias(c) for c in columns), every.alias("l"), F.col("own").alias("r")).groupBy("band", "l", "r")
-    return saved(left.cogroup(right).applyInPandas(_promising(least_percent), "a long, b long").distinct())
+    signed = classes.select(F.col("first_id").alias("doc"), "signature", "counts")
+
+    def dealt(rows: DataFrame, left: Column, right: Column) -> DataFrame:
+        sent = rows.select("band", "doc", "component", left.alias("l"), right.alias("r")).join(signed, "doc")
+        return sent.select(*(F.col(c).alias(c) for c in sent.columns))
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    left, right = dealt(members.where("seeks"), own("seeking"), every("blocks")), dealt(members, every("seeking"), own("blocks"))
+    keys = ["band", "l", "r"]
+    return saved(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_promising(least_percent), "a long, b long").distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
