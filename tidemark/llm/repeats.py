@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import chunks, saved, split_words, table, window_hashes, word_hashes
+from tidemark.llm.common import chunks, mix, saved, split_words, table, window_hashes, word_hashes
 
 #: Words that must repeat in a row, and words in the runs that lead equal passages to the same shard.
 WINDOW, ANCHOR = 13, 8
@@ -102,6 +102,12 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
         yield part, words, word_hashes(words), bounds
 
 
+def _print(hashes: np.ndarray) -> int:
+    """A hash of a whole word sequence; it tells rows apart that share a doc_id."""
+    places = mix(np.arange(1, len(hashes) + 1, dtype=np.uint64)) | np.uint64(1)
+    return int((hashes * places).sum(dtype=np.uint64).view(np.int64))
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, _, hashes, bounds in _documents(batches):
         each = [np.unique(_leads(hashes[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -110,7 +116,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one repeated anchor: shard, hash of the passage, document, first word and half of each word's hash."""
+    """Runs of windows with one repeated anchor: shard, hashes of the passage and of the whole text, document, first word and half of each word's hash."""
     for part, _, hashes, bounds in _documents(batches):
         rows = []
         for doc_id, anchors, hot, a, b in zip(part.column("doc_id").to_pylist(), part.column("anchors"), part.column("hot"), bounds[:-1], bounds[1:], strict=True):
@@ -125,9 +131,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.concatenate([[0], np.cumsum(windows * (np.uint64(2) * leads + np.uint64(1)), dtype=np.uint64)])
             shards = np.where(crowded[firsts], windows[firsts], leads[firsts]).view(np.int64)
             marks = (windows[firsts] * np.uint64(31) + windows[lasts] + np.uint64(7) * (totals[lasts + 1] - totals[firsts])).view(np.int64)
-            rows += [(s, m, doc_id, i, packed[4 * i : 4 * (j + WINDOW)]) for s, m, i, j in zip(shards.tolist(), marks.tolist(), firsts.tolist(), lasts.tolist(), strict=True)]
-        columns = zip(*rows, strict=True) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)], names=["shard", "mark", "doc_id", "start", "words"])
+            text = _print(own)
+            rows += [(s, m, doc_id, text, i, packed[4 * i : 4 * (j + WINDOW)]) for s, m, i, j in zip(shards.tolist(), marks.tolist(), firsts.tolist(), lasts.tolist(), strict=True)]
+        columns = zip(*rows, strict=True) if rows else [[]] * 6
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)], names=["shard", "mark", "doc_id", "print", "start", "words"])
 
 
 def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,25 +167,27 @@ def _digest(words: list[str]) -> str:
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in chunks(batches):
-        words, bounds = split_words(part.column("text"))
-        texts = [_digest(words[a : b].to_pylist()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(texts, pa.string())], names=["doc_id", "n_words", "whole"])
+    for part, words, hashes, bounds in _documents(batches):
+        ends = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+        prints, texts = [_print(hashes[a:b]) for a, b in ends], [_digest(words[a:b].to_pylist()) for a, b in ends]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints, pa.int64()), pa.array(np.diff(bounds)), pa.array(texts, pa.string())], names=["doc_id", "print", "n_words", "whole"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in chunks(batches):
-        words, bounds = split_words(part.column("text"))
-        removed, texts = [], []
-        for starts, a, b in zip(part.column("starts"), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+    """Texts without the words that their windows cover. Windows found in another text of the same doc_id are passed over."""
+    for part, words, hashes, bounds in _documents(batches):
+        rows = []
+        for doc_id, found_in, starts, a, b in zip(part.column("doc_id").to_pylist(), part.column("print").to_pylist(), part.column("starts"), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if _print(hashes[a:b]) != found_in:
+                continue
             edges = np.zeros(b - a + 1, np.int64)
             at = np.unique(np.array(starts.as_py(), np.int64))
             np.add.at(edges, at, 1)
             np.add.at(edges, at + WINDOW, -1)
             keep = np.cumsum(edges[:-1]) == 0
-            removed.append(int((~keep).sum()))
-            texts.append(" ".join(words[a:b].filter(pa.array(keep)).to_pylist()))
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(removed, pa.int64()), pa.array(texts, pa.string())], names=["doc_id", "n_removed", "kept_text"])
+            rows.append((doc_id, found_in, int((~keep).sum()), " ".join(words[a:b].filter(pa.array(keep)).to_pylist())))
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)], names=["doc_id", "print", "n_removed", "kept_text"])
 
 
 def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -197,7 +206,7 @@ def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, starts): the windows of WINDOW words that also stand in a document with a smaller doc_id.
+    """(doc_id, print, starts): the windows of WINDOW words of each text that also stand in a document with a smaller doc_id.
 
     Anchors shared by several documents point out the passages that may
     repeat. Equal passages are sent on once, to the shard of their anchor,
@@ -209,11 +218,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         anchors.join(shared.select("anchor", (F.col("n") > HOT).alias("crowded")), "anchor").groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("crowded"), F.col("anchor"))).alias("hot"))
     )
-    passages = _likely(docs, marked).join(marked, "doc_id").mapInArrow(_passages, "shard long, mark long, doc_id long, start int, words binary")
+    passages = _likely(docs, marked).join(marked, "doc_id").mapInArrow(_passages, "shard long, mark long, doc_id long, print long, start int, words binary")
     different = passages.groupBy("shard", "mark").agg(F.min("doc_id").alias("first"), F.any_value("words").alias("words"))
     found = different.repartition("shard").sortWithinPartitions("shard").mapInArrow(_first_documents, "shard long, mark long, firsts array<long>")
-    windows = passages.select("shard", "mark", "doc_id", "start").join(found, ["shard", "mark"]).select("doc_id", "start", F.posexplode("firsts").alias("place", "first"))
-    return windows.where("first >= 0 and first < doc_id").groupBy("doc_id").agg(F.collect_list(F.col("start") + F.col("place")).alias("starts"))
+    windows = passages.select("shard", "mark", "doc_id", "print", "start").join(found, ["shard", "mark"]).select("doc_id", "print", "start", F.posexplode("firsts").alias("place", "first"))
+    return windows.where("first >= 0 and first < doc_id").groupBy("doc_id", "print").agg(F.collect_list(F.col("start") + F.col("place")).alias("starts"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -222,15 +231,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Words are cut at ASCII white space and left unchanged. Returns doc_id,
     n_words, n_removed, kept_sha256 (of the kept words joined by a space) and
     kept_text, which is null where nothing was removed. Windows are judged on
-    the input. Null and empty texts have no words. Doc_ids must be unique;
-    rows without one are left whole.
+    the input. Null and empty texts have no words. Every row of docs gives one
+    row, also where a doc_id repeats; each of its texts is cut by what smaller
+    doc_ids hold. Rows without a doc_id are left whole.
     """
     docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
     repeated = saved(repeated_windows(known))
-    cut = _likely(known, repeated).join(repeated, "doc_id").mapInArrow(_cut, "doc_id long, n_removed long, kept_text string")
-    whole = docs.mapInArrow(_whole, "doc_id long, n_words long, whole string")
-    return whole.join(cut, "doc_id", "left").select(
+    cut = _likely(known, repeated).join(repeated, "doc_id").mapInArrow(_cut, "doc_id long, print long, n_removed long, kept_text string").dropDuplicates(["doc_id", "print"])
+    whole = docs.mapInArrow(_whole, "doc_id long, print long, n_words long, whole string")
+    return whole.join(cut, ["doc_id", "print"], "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce(F.sha2("kept_text", 256), "whole").alias("kept_sha256"), "kept_text"
     )
 
