@@ -22,9 +22,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates; those without a doc_id stay."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Rows that share a doc_id are one document, of which one row stays. Rows
+    without a doc_id all stay.
+    """
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("doc_id is not null")
+    single = docs.join(groups.where("not kept or n > 1"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(groups.where("kept and n > 1"), "doc_id", "left_semi").select(*docs.columns)
+    return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
