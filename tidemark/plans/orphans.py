@@ -99,7 +99,7 @@ def orphan_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans = orphan_errors_grace(main, errors).withColumn("_t", F.unix_millis("timestamp"))
     flags = duplicate_flags(orphans, "id", "_t", ARRIVAL, DEFAULT_WINDOW_MS, carry=["id"])
     kept = flags.where(~F.col("is_duplicate")).select("partition", "offset", "id")
-    return as_output_record(raw_errors.join(kept, ["partition", "offset"]))
+    return as_output_record(raw_errors.join(kept.hint("merge"), ["partition", "offset"]))
 
 
 def error_match_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def error_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("partition").alias("main_partition"), F.col("offset").alias("main_offset"), F.col("timestamp").alias("main_timestamp"),
         F.col("text").alias("main_text"), F.col("time").alias("main_time"),
     )
-    joined = matched.join(details, ["main_partition", "main_offset"], "left")
+    joined = matched.join(details.hint("merge"), ["main_partition", "main_offset"], "left")
     return joined.select("partition", "offset", "timestamp", "id", "error_text", "main_partition", "main_offset", "main_timestamp", "main_text", "main_time")
 
 
