@@ -61,7 +61,7 @@ def kept_records(
     good = good.select("id", "partition", "offset", t.alias("_dedup_t"))
     flags = duplicate_flags(good, "id", "_dedup_t", ARRIVAL, window_ms, carry=["id"])
     kept = flags.where(~F.col("is_duplicate")).select("partition", "offset", "id")
-    return as_output_record(raw.join(kept, ["partition", "offset"]))
+    return as_output_record(raw.join(kept.hint("merge"), ["partition", "offset"]))
 
 
 def dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def dedup_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     good = decode_events(raw).where(F.col("reason").isNull()).select("id", "partition", "offset", "timestamp")
     flags = retention_duplicate_flags(good, "id", DEFAULT_WINDOW_MS, DEFAULT_RETENTION_MS)
     kept = flags.where(~F.col("is_duplicate")).select("partition", "offset", "id")
-    return as_output_record(raw.join(kept, ["partition", "offset"]))
+    return as_output_record(raw.join(kept.hint("merge"), ["partition", "offset"]))
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns; the payload
