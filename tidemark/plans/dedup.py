@@ -148,7 +148,7 @@ def repair_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept and dropped good main-topic messages for several window lengths."""
-    good = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM).select(
+    good = shared(good_events(spark, data_dir, MAIN_TABLE, keep=SLIM)).select(
         "id", "partition", "offset", F.unix_millis("timestamp").alias("_t")
     )
     per_window = []
