@@ -24,9 +24,9 @@ from tidemark.plans.common import (
     MAIN_TABLE,
     as_output_record,
     decoded,
+    good_and_repaired,
     good_events,
     messages,
-    repaired_messages,
     shared,
     valid_events,
 )
@@ -132,8 +132,7 @@ def repair_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     one is withdrawn if a repaired one now does. Only ids with repaired
     messages are looked at.
     """
-    mended = shared(repaired_messages(spark, data_dir, MAIN_TABLE)).withColumn("_t", F.unix_millis("timestamp"))
-    good = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM).withColumn("_t", F.unix_millis("timestamp"))
+    good, mended = (rows.withColumn("_t", F.unix_millis("timestamp")) for rows in good_and_repaired(spark, data_dir, MAIN_TABLE))
     touched = good.join(mended.select("id").distinct(), "id", "left_semi").select("id", "_t", *ARRIVAL, F.lit(False).alias("_mended"))
     every = touched.unionByName(mended.select("id", "_t", *ARRIVAL, F.lit(True).alias("_mended")))
     after = duplicate_flags(every, "id", "_t", ARRIVAL, DEFAULT_WINDOW_MS, carry=["id", "_mended"])

@@ -23,9 +23,9 @@ from tidemark.plans.common import (
     ERRORS_TABLE,
     MAIN_TABLE,
     as_output_record,
+    good_and_repaired,
     good_events,
     messages,
-    repaired_messages,
     shared,
 )
 
@@ -160,11 +160,10 @@ def orphan_cause_job(spark: SparkSession, data_dir: str) -> DataFrame:
     main event came after the grace period, ``expired`` if one had come before
     the time-to-live, and ``never_came``.
     """
-    good = good_events(spark, data_dir, MAIN_TABLE, keep=SLIM)
+    good, mended = good_and_repaired(spark, data_dir, MAIN_TABLE)
     errors = good_events(spark, data_dir, ERRORS_TABLE, keep=SLIM)
-    mended = repaired_messages(spark, data_dir, MAIN_TABLE).select(*SLIM)
     t = F.unix_millis("timestamp").alias("_t")
-    every = good.unionByName(mended).select("id", "offset", "partition", t)
+    every = good.unionByName(mended.select(*SLIM)).select("id", "offset", "partition", t)
     found = orphan_errors_grace(good, errors).select("*", t)
     found = with_nearest_main(found, every, "id", "_t", ARRIVAL, "_before")
     found = with_nearest_main(found, every, "id", "_t", ARRIVAL, "_after", after=True)
