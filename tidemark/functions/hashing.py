@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +14,18 @@ _FACTOR, _SEED = 0x5BD1E995, 0x9747B28C
 _MASK = 0xFFFFFFFF
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _times(x: Column) -> Column:
     """x times the factor modulo 2**32, in halves so that no product leaves 64 bits."""
-    high = (x * (_FACTOR >> 16)).bitwiseAND(0xFFFF) * 65_536
-    return (high + x * (_FACTOR & 0xFFFF)).bitwiseAND(_MASK)
+    return _with(x, lambda n: ((n * (_FACTOR >> 16)).bitwiseAND(0xFFFF) * 65_536 + n * (_FACTOR & 0xFFFF)).bitwiseAND(_MASK))
 
 
 def _mixed(x: Column, shift: int) -> Column:
-    return x.bitwiseXOR(F.shiftrightunsigned(x, shift))
+    return _with(x, lambda n: n.bitwiseXOR(F.shiftrightunsigned(n, shift)))
 
 
 def _number(digits: Column) -> Column:
@@ -36,7 +42,7 @@ def murmur2(text: str | Column) -> Column:
     start = F.lit(_SEED).bitwiseXOR(size)
     h = F.aggregate(whole, start, lambda h, word: _times(h).bitwiseXOR(_times(_mixed(_times(_number(word)), 24))))
     rest = F.substring(digits, F.size(whole) * 8 + 1, F.lit(6))
-    h = F.when(rest == "", h).otherwise(_times(h.bitwiseXOR(_number(rest))))
+    h = _with(h, lambda h: F.when(rest == "", h).otherwise(_times(h.bitwiseXOR(_number(rest)))))
     return _mixed(_times(_mixed(h, 13)), 15)
 
 

@@ -53,7 +53,8 @@ def kept_records(
     decoded once and the original value string is passed through untouched.
     """
     cols = ["value", "partition", "offset", "timestamp"]
-    raw = messages(spark, data_dir, table, cols)
+    # The join at the end asks for positions; asking here as well lets both readers share one shuffle.
+    raw = messages(spark, data_dir, table, cols).where("partition is not null and offset is not null")
     good = decode_events(raw).where(F.col("reason").isNull())
     if good_filter is not None:
         good = good.where(good_filter)

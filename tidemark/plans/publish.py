@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import keyed_partition
 from tidemark.operators.ordered import running_count
+from tidemark.plans.common import shared
 from tidemark.plans.dedup import dedup_job
 from tidemark.session import job_folder
 from tidemark.sources.records import write_records
@@ -37,11 +38,14 @@ def publish_keyed(records: DataFrame, path: str, partitions: int = CLEAN_PARTITI
     topic = read_topic(spark, path)
     source = ["source_partition", "source_offset"]
     new = records.select("key", "value", "timestamp", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
-    new = new.join(topic.select(*source), source, "left_anti").withColumn("partition", keyed_partition("key", partitions))
+    new = new.join(topic.select(*source), source, "left_anti")
     ends = topic.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-    numbered = running_count(new.select(*source, "partition"), ["partition"], ["source_offset", "source_partition"], "_n").join(ends, "partition", "left")
-    numbered = numbered.select(*source, (F.coalesce("_end", F.lit(0)) + F.col("_n") - 1).alias("offset"))
-    write_records(new.join(numbered, source).select("partition", "offset", "key", "value", "timestamp", *source), path)
+    # As a generator's output, the hash is worked out once per record and no filter repeats it further down.
+    hashed = F.struct(keyed_partition("key", partitions).alias("partition"))
+    placed = shared(new.select(*source, F.inline(F.array(hashed))), tuple(source))
+    numbered = running_count(placed, ["partition"], ["source_offset", "source_partition"], "_n").join(ends, "partition", "left")
+    numbered = numbered.select(*source, "partition", (F.coalesce("_end", F.lit(0)) + F.col("_n") - 1).alias("offset"))
+    write_records(new.join(numbered.hint("merge"), source).select("partition", "offset", "key", "value", "timestamp", *source), path)
     return read_topic(spark, path)
 
 
