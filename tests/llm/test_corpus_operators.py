@@ -125,6 +125,25 @@ def test_crowded_anchors_change_nothing(docs, monkeypatch):
     assert {tuple(r)[:4] for r in repeats.remove_repeats(docs).collect()} == usual
 
 
+def test_windows_spread_by_their_own_hash_change_nothing(docs, monkeypatch):
+    usual = {tuple(r)[:4] for r in repeats.remove_repeats(docs).collect()}
+    monkeypatch.setattr(repeats, "HOT", -1)
+    assert {tuple(r)[:4] for r in repeats.remove_repeats(docs).collect()} == usual
+
+
+def test_copied_texts_are_compared_in_long_pieces(monkeypatch):
+    """However many copies there are: cut at each anchor, they would be sent several times over."""
+    monkeypatch.setattr(repeats, "HOT", 3)
+    text, copies = " ".join(f"w{i}" for i in range(300)), 10
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(copies)), "text": [text] * copies})
+    anchors = pa.Table.from_batches(repeats._anchors(iter([batch]))).sort_by("bucket")
+    shared = pa.Table.from_batches(repeats._shared(iter(anchors.to_batches()))).to_pandas().groupby("doc_id")["anchor"].agg(list)
+    marked = pa.RecordBatch.from_pydict({"doc_id": list(range(copies)), "text": [text] * copies, "anchors": [shared[i] for i in range(copies)]})
+    pieces = pa.Table.from_batches(repeats._passages(iter([marked])))
+    assert len(pieces) <= copies * (300 // repeats.STRETCH + 2)
+    assert len(set(pieces["mark"].to_pylist())) == len(pieces) // copies
+
+
 def test_automaton_tells_the_first_document():
     r, automaton = random.Random(5), repeats.SuffixAutomaton()
     passages = [[r.randrange(3) for _ in range(r.randrange(1, 25))] for _ in range(40)]
